@@ -198,6 +198,9 @@ def replay_outcomes(
     return simple.unionByName(pruned).unionByName(folded).unionByName(null_keys)
 
 
+EXISTING = "existing"
+
+
 def replay_merge_if_changed(
     rows: DataFrame,
     key: str,
@@ -205,26 +208,42 @@ def replay_merge_if_changed(
     compare: Sequence[str] = METRIC_COLUMNS,
     newest_first: Sequence[str] = ("extracted_time",),
     tiebreak: Sequence[str] | None = None,
+    existing: DataFrame | None = None,
 ) -> DataFrame:
     """Per-batch winners of ``rows`` (newest row per key within each batch)
-    with their ``_outcome`` when the batches are merged in order."""
+    with their ``_outcome`` when the batches are merged in order.
+
+    ``existing`` is the table's current rows for (at least) the keys in
+    ``rows``; they are the held rows the first batch is compared with, and come
+    back with outcome ``existing``. Without it the table starts empty."""
     winners = newest_per_key(rows, [key, batch_col], newest_first=newest_first, tiebreak=tiebreak)
+    winners = winners.withColumn(batch_col, F.col(batch_col).cast("long"))
+    if existing is not None:
+        held = existing.where(F.col(key).isNotNull()).select(*[c for c in winners.columns if c != batch_col]).withColumn(
+            batch_col, F.lit(-1).cast("long")
+        )
+        winners = winners.withColumn("_existing", F.lit(False)).unionByName(held.withColumn("_existing", F.lit(True)))
     outcomes = replay_outcomes(winners, key, batch_col, compare)
     cond = (F.col(key).eqNullSafe(F.col("_key"))) & (F.col(batch_col) == F.col("_batch"))
-    return winners.join(outcomes, cond, "inner").drop("_key", "_batch")
+    out = winners.join(outcomes, cond, "inner").drop("_key", "_batch")
+    if existing is not None:
+        out = out.withColumn("_outcome", F.when(F.col("_existing"), F.lit(EXISTING)).otherwise(F.col("_outcome"))).drop("_existing")
+    return out
 
 
 def replay_changes(replayed: DataFrame, key: str, batch_col: str, columns: Sequence[str], commit_time: Column) -> DataFrame:
     """Change rows of a replay: per batch, an ``insert`` row per inserted key and
-    a pre/post-image pair per replaced key; ``_commit_version`` is the batch."""
+    a pre/post-image pair per replaced key; ``_commit_version`` is the batch.
+    Rows held before the replay (outcome ``existing``) only serve as pre-images."""
     applied = replayed.where(F.col("_outcome") != F.lit(UNCHANGED))
     cols = list(columns)
     seq = Window.partitionBy(key).orderBy(batch_col)
-    links = applied.where(F.col(key).isNotNull()).select(key, batch_col, F.lag(batch_col).over(seq).alias("_prev_batch"))
-    posts = applied.select(*cols, batch_col, F.when(F.col("_outcome") == F.lit(INSERT), F.lit(INSERT)).otherwise(F.lit(UPDATE_POSTIMAGE)).alias("_change_type"))
+    links = applied.where(F.col(key).isNotNull()).select(key, batch_col, "_outcome", F.lag(batch_col).over(seq).alias("_prev_batch"))
+    new_rows = applied.where(F.col("_outcome") != F.lit(EXISTING))
+    posts = new_rows.select(*cols, batch_col, F.when(F.col("_outcome") == F.lit(INSERT), F.lit(INSERT)).otherwise(F.lit(UPDATE_POSTIMAGE)).alias("_change_type"))
     prev = applied.select(*[F.col(c).alias(f"_p_{c}") for c in cols], F.col(batch_col).alias("_p_batch"))
     pres = (
-        links.where(F.col("_prev_batch").isNotNull())
+        links.where(F.col("_prev_batch").isNotNull() & (F.col("_outcome") == F.lit(UPDATE)))
         .join(prev, (F.col(key) == F.col(f"_p_{key}")) & (F.col("_prev_batch") == F.col("_p_batch")))
         .select(*[F.col(f"_p_{c}").alias(c) for c in cols], batch_col, F.lit(UPDATE_PREIMAGE).alias("_change_type"))
     )
