@@ -12,21 +12,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}"
-
-
-def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write ``df`` as Parquet in the given save mode.
-
-    Overwrite replaces the data and the schema together: the folder afterwards
-    holds only the new files, so readers see exactly the new columns.
-    """
-    writer = df.write.mode(mode)
-    if mode == "overwrite":
-        writer = writer.option("mergeSchema", "false")
-    writer.parquet(path)
-
-
-def overwrite_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` (contents and schema) and read it back."""
-    write_table(df, path, mode="overwrite")
-    return df.sparkSession.read.parquet(path)

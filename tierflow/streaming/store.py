@@ -1,11 +1,13 @@
-"""Tables kept as one folder per micro-batch, written idempotently.
+"""Tables kept as one folder per batch, written idempotently, and tables
+whose contents and schema are replaced by writing a new version.
 
-A batch writes ``<root>/<batch_col>=<id>/``; Spark's commit protocol leaves
-``_SUCCESS`` there only after every file of the write is in place. A batch
-whose folder already holds ``_SUCCESS`` is skipped, so replaying a batch id
-(after a restart, or a failure between two sinks) adds nothing. Overwriting
-is never used: it would rename the files, and a downstream file stream would
-then read those rows a second time.
+A batch table holds ``<root>/<batch_col>=<id>/`` folders. Batches are written
+with dynamic partition overwrite: Spark stages the files in a hidden folder
+and moves each batch folder into place only when the whole write commits, so
+a batch folder that exists is complete. A batch whose folder exists is never
+written again, so replaying a batch id (after a restart, or a failure between
+two sinks) adds nothing - and no committed file is ever renamed, which would
+make a downstream file stream read its rows twice.
 
 Reads discover the batch folders as a partition column, with a declared
 schema (no inference), so an empty or missing table still has its columns.
@@ -17,18 +19,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierflow.operators.index import broadcast_if_small
 
-def _hadoop_path(spark: SparkSession, path: str):
+# Committed batch ids are broadcast for the anti join up to this many.
+COMMITTED_IDS_BROADCAST_ROWS = 1_000_000
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it is missing)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
 class BatchFolderTable:
     """Append-only table with one committed folder per batch id."""
 
@@ -42,17 +57,39 @@ class BatchFolderTable:
         return f"{self.root}/{self.batch_col}={int(batch_id)}"
 
     def committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self.folder(batch_id)}/_SUCCESS")
+        return path_exists(self.spark, self.folder(batch_id))
+
+    def committed_ids(self) -> list[int]:
+        prefix = f"{self.batch_col}="
+        return sorted(int(n[len(prefix):]) for n in child_names(self.spark, self.root) if n.startswith(prefix))
+
+    def _write_new(self, df: DataFrame) -> None:
+        cols = [f.name for f in self.schema.fields]
+        (
+            df.select(*cols, F.col(self.batch_col).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.batch_col)
+            .parquet(self.root)
+        )
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Append ``df`` as batch ``batch_id`` unless that batch is committed.
+        """Write ``df`` as batch ``batch_id`` unless that batch is committed.
         Returns whether anything was written. Write errors propagate."""
         if self.committed(batch_id):
             return False
-        cols = [f.name for f in self.schema.fields]
-        df.select(*cols).write.mode("append").parquet(self.folder(batch_id))
+        self._write_new(df.withColumn(self.batch_col, F.lit(int(batch_id)).cast("long")))
         return True
 
+    def write_batches(self, df: DataFrame) -> None:
+        """Write every batch of ``df`` (rows carry ``batch_col``) not yet
+        committed, in one job; committed batches are skipped."""
+        done = self.committed_ids()
+        if done:
+            ids = self.spark.createDataFrame([(i,) for i in done], f"{self.batch_col} long")
+            df = df.join(broadcast_if_small(ids, COMMITTED_IDS_BROADCAST_ROWS), self.batch_col, "left_anti")
+        self._write_new(df)
+
     def full_schema(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField(self.batch_col, T.LongType(), True)])
 
@@ -66,9 +103,42 @@ class BatchFolderTable:
         """Rows of batches numbered below ``batch_id`` (partition-pruned)."""
         return self.read().where(F.col(self.batch_col) < F.lit(int(batch_id)))
 
-    def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The table's new files as a stream, with the batch id column."""
+    def stream(self, max_files_per_trigger: int | None = None, starting_batch: int = 0) -> DataFrame:
+        """The table's new files as a stream from ``starting_batch`` on, with the
+        batch id column. Files removed later are never reported."""
         reader = self.spark.readStream.schema(self.full_schema()).option("basePath", self.root)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.option("maxFileAge", "36500d").parquet(self.root)
+        src = reader.option("maxFileAge", "36500d").parquet(self.root)
+        return src.where(F.col(self.batch_col) >= F.lit(int(starting_batch)))
+
+
+class VersionedTable:
+    """A table replaced as a whole - contents and schema - by writing a new
+    version folder ``<root>/version=<n>``; readers see the highest version.
+    Earlier versions stay readable and nothing is deleted."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _all_versions(self) -> list[int]:
+        return sorted(int(n.split("=", 1)[1]) for n in child_names(self.spark, self.root) if n.startswith("version="))
+
+    def versions(self) -> list[int]:
+        """Versions whose write completed."""
+        return [v for v in self._all_versions() if path_exists(self.spark, f"{self.root}/version={v}/_SUCCESS")]
+
+    def overwrite(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version and return its number."""
+        every = self._all_versions()
+        version = (every[-1] + 1) if every else 0
+        df.write.mode("errorifexists").parquet(f"{self.root}/version={version}")
+        return version
+
+    def read(self, version: int | None = None) -> DataFrame:
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"no version of {self.root}")
+        v = versions[-1] if version is None else version
+        return self.spark.read.parquet(f"{self.root}/version={v}")
