@@ -60,18 +60,18 @@ def _same_metrics_as_previous(compare: Sequence[str], window) -> Column:
 
 def merge_plan(target: DataFrame, source: DataFrame, key: str, compare: Sequence[str] | None) -> DataFrame:
     """Source rows with ``_matched`` and ``_apply`` flags. ``compare=None``
-    applies every matched row (upsert)."""
+    applies every matched row (upsert). A key held by several target rows is
+    one match; it differs when any of them differs."""
     cols = list(compare or [])
-    tkeys = target.where(F.col(key).isNotNull()).select(F.col(key).alias("_tk"), *[F.col(c).alias(f"_t_{c}") for c in cols])
-    s = source.alias("s").join(tkeys, F.col(f"s.{key}") == F.col("_tk"), "left")
-    matched = F.col("_tk").isNotNull()
-    if compare is None:
-        apply = F.lit(True)
-    else:
-        differ = F.lit(False)
-        for c in cols:
-            differ = differ | F.coalesce(F.col(f"s.{c}") != F.col(f"_t_{c}"), F.lit(False))
-        apply = ~matched | differ
+    tkeys = target.where(F.col(key).isNotNull()).select(F.col(key).alias("_tk"), *[F.col(c).alias(f"_t_{c}") for c in cols]).dropDuplicates()
+    probe = source.select(F.col(key).alias("_sk"), *[F.col(c).alias(f"_s_{c}") for c in cols])
+    differ = F.lit(False)
+    for c in cols:
+        differ = differ | F.coalesce(F.col(f"_s_{c}") != F.col(f"_t_{c}"), F.lit(False))
+    matches = probe.join(tkeys, F.col("_sk") == F.col("_tk")).groupBy(F.col("_sk").alias("_mk")).agg(F.bool_or(differ).alias("_differ"))
+    s = source.alias("s").join(matches, F.col(f"s.{key}") == F.col("_mk"), "left")
+    matched = F.col("_mk").isNotNull()
+    apply = F.lit(True) if compare is None else (~matched | F.coalesce(F.col("_differ"), F.lit(False)))
     return s.select(*[F.col(f"s.{c}") for c in source.columns], matched.alias("_matched"), apply.alias("_apply"))
 
 

@@ -37,10 +37,10 @@ def score_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
     agg = obs.groupBy(KEY).agg(
         F.count_distinct(t).alias("observations"),
         # first sighting: earliest time, then the greater score (NULL below any value)
-        F.min(F.struct(t.alias("t"), F.col("score").isNull().alias("n"), (-F.col("score")).alias("s"))).alias("_first"),
+        F.min(F.when(t.isNotNull(), F.struct(t.alias("t"), F.col("score").isNull().alias("n"), (-F.col("score")).alias("s")))).alias("_first"),
         # last sighting: latest time, then the greater score / comments
-        F.max(F.struct(t.alias("t"), F.col("score").alias("s"))).alias("_last"),
-        F.max(F.struct(t.alias("t"), F.col("comments").alias("c"))).alias("_last_c"),
+        F.max(F.when(t.isNotNull(), F.struct(t.alias("t"), F.col("score").alias("s")))).alias("_last"),
+        F.max(F.when(t.isNotNull(), F.struct(t.alias("t"), F.col("comments").alias("c")))).alias("_last_c"),
         F.max("score").alias("max_score"),
     )
     first_score = (-F.col("_first.s")).cast("int")
