@@ -154,48 +154,45 @@ def replay_outcomes(
     batch_col: str,
     compare: Sequence[str] = METRIC_COLUMNS,
 ) -> DataFrame:
-    """For rows that are already one per (key, batch): ``_outcome`` of each row
-    when batches are merged in ``batch_col`` order starting from an empty table:
-    ``insert``, ``update`` or ``unchanged``. Rows with a NULL key are inserts.
+    """``winners`` (one row per key and batch) with ``_outcome``: what merging
+    the batches in ``batch_col`` order does with each row, starting from an
+    empty table - ``insert``, ``update`` or ``unchanged``. NULL keys insert.
 
     A row whose compared values equal the previous row's (NULL-safe) can never
-    replace the held row, so only the other rows ("candidates") need the fold.
-    When none of a key's candidates has a NULL compared value, each candidate
-    differs from the held row and is applied - a plain window answers it. Only
-    keys with NULLs among their candidates run the exact fold, as an
-    Arrow-batched pandas function over narrow (key, batch, metrics) rows.
+    replace the held row, so only the other rows ("candidates") matter. When
+    none of a key's candidates has a NULL compared value, each candidate
+    differs from the held row and is applied: two windows over the key answer
+    it, on full rows. Only keys with NULLs among their candidates run the exact
+    fold, an Arrow-batched pandas function over narrow (key, batch, metrics)
+    rows, whose small result is joined back.
     """
-    narrow = winners.select(F.col(key).alias("_key"), F.col(batch_col).cast("long").alias("_batch"), *compare)
-    null_keys = narrow.where(F.col("_key").isNull()).select("_key", "_batch", F.lit(INSERT).alias("_outcome"))
-    seq = Window.partitionBy("_key").orderBy("_batch")
-    flagged = narrow.where(F.col("_key").isNotNull()).withColumn("_first", F.lag("_batch").over(seq).isNull())
-    flagged = flagged.withColumn("_candidate", F.col("_first") | ~_same_metrics_as_previous(compare, seq))
+    seq = Window.partitionBy(key).orderBy(batch_col)
+    whole = Window.partitionBy(key)
+    keyed = winners.where(F.col(key).isNotNull())
+    first = F.lag(batch_col).over(seq).isNull()
+    flagged = keyed.withColumn("_first", first).withColumn("_candidate", F.col("_first") | ~_same_metrics_as_previous(compare, seq))
     any_null = F.lit(False)
     for c in compare:
         any_null = any_null | F.col(c).isNull()
-    flagged = flagged.withColumn(
-        "_needs_fold",
-        F.max((F.col("_candidate") & any_null).cast("int")).over(Window.partitionBy("_key")) == F.lit(1),
-    )
-    simple = flagged.where(~F.col("_needs_fold")).select(
-        "_key",
-        "_batch",
-        F.when(F.col("_first"), F.lit(INSERT)).when(F.col("_candidate"), F.lit(UPDATE)).otherwise(F.lit(UNCHANGED)).alias("_outcome"),
+    flagged = flagged.withColumn("_needs_fold", F.max((F.col("_candidate") & any_null).cast("int")).over(whole) == F.lit(1))
+    by_window = (
+        F.when(F.col("_needs_fold") & F.col("_candidate"), F.lit(None).cast("string"))
+        .when(F.col("_first"), F.lit(INSERT))
+        .when(F.col("_candidate"), F.lit(UPDATE))
+        .otherwise(F.lit(UNCHANGED))
     )
-    pruned = flagged.where(F.col("_needs_fold") & ~F.col("_candidate")).select("_key", "_batch", F.lit(UNCHANGED).alias("_outcome"))
     to_fold = flagged.where(F.col("_needs_fold") & F.col("_candidate")).select(
-        F.col("_key").alias("k"),
-        F.col("_batch").cast("long").alias("b"),
+        F.col(key).alias("k"),
+        F.col(batch_col).cast("long").alias("b"),
         *[F.col(c).alias(f"m{i}") for i, c in enumerate(compare)],
         *[F.col(c).isNull().alias(f"n{i}") for i, c in enumerate(compare)],
     )
     key_type = winners.schema[key].dataType.simpleString()
-    folded = (
-        to_fold.groupBy("k")
-        .applyInPandas(_make_fold(len(compare)), f"k {key_type}, b long, o string")
-        .select(F.col("k").alias("_key"), F.col("b").alias("_batch"), F.col("o").alias("_outcome"))
-    )
-    return simple.unionByName(pruned).unionByName(folded).unionByName(null_keys)
+    folded = to_fold.groupBy("k").applyInPandas(_make_fold(len(compare)), f"k {key_type}, b long, o string")
+    joined = flagged.join(folded, (F.col(key) == F.col("k")) & (F.col(batch_col).cast("long") == F.col("b")), "left")
+    out = joined.withColumn("_outcome", F.coalesce(by_window, F.col("o"))).drop("k", "b", "o", "_first", "_candidate", "_needs_fold")
+    nulls = winners.where(F.col(key).isNull()).withColumn("_outcome", F.lit(INSERT))
+    return out.unionByName(nulls)
 
 
 EXISTING = "existing"
@@ -218,49 +215,43 @@ def replay_merge_if_changed(
     back with outcome ``existing``. Without it the table starts empty."""
     winners = newest_per_key(rows, [key, batch_col], newest_first=newest_first, tiebreak=tiebreak)
     winners = winners.withColumn(batch_col, F.col(batch_col).cast("long"))
-    if existing is not None:
-        held = existing.where(F.col(key).isNotNull()).select(*[c for c in winners.columns if c != batch_col]).withColumn(
-            batch_col, F.lit(-1).cast("long")
-        )
-        winners = winners.withColumn("_existing", F.lit(False)).unionByName(held.withColumn("_existing", F.lit(True)))
-    outcomes = replay_outcomes(winners, key, batch_col, compare)
-    cond = (F.col(key).eqNullSafe(F.col("_key"))) & (F.col(batch_col) == F.col("_batch"))
-    out = winners.join(outcomes, cond, "inner").drop("_key", "_batch")
-    if existing is not None:
-        out = out.withColumn("_outcome", F.when(F.col("_existing"), F.lit(EXISTING)).otherwise(F.col("_outcome"))).drop("_existing")
-    return out
+    if existing is None:
+        return replay_outcomes(winners, key, batch_col, compare)
+    held = existing.where(F.col(key).isNotNull()).select(*[c for c in winners.columns if c != batch_col]).withColumn(
+        batch_col, F.lit(-1).cast("long")
+    )
+    both = winners.withColumn("_existing", F.lit(False)).unionByName(held.withColumn("_existing", F.lit(True)))
+    out = replay_outcomes(both, key, batch_col, compare)
+    return out.withColumn("_outcome", F.when(F.col("_existing"), F.lit(EXISTING)).otherwise(F.col("_outcome"))).drop("_existing")
 
 
 def replay_changes(replayed: DataFrame, key: str, batch_col: str, columns: Sequence[str], commit_time: Column) -> DataFrame:
     """Change rows of a replay: per batch, an ``insert`` row per inserted key and
     a pre/post-image pair per replaced key; ``_commit_version`` is the batch.
-    Rows held before the replay (outcome ``existing``) only serve as pre-images."""
-    applied = replayed.where(F.col("_outcome") != F.lit(UNCHANGED))
+    Rows held before the replay (outcome ``existing``) only serve as pre-images.
+    The pre-image is the key's previous applied row, taken by one window."""
     cols = list(columns)
+    applied = replayed.where(F.col("_outcome") != F.lit(UNCHANGED))
     seq = Window.partitionBy(key).orderBy(batch_col)
-    links = applied.where(F.col(key).isNotNull()).select(key, batch_col, "_outcome", F.lag(batch_col).over(seq).alias("_prev_batch"))
-    new_rows = applied.where(F.col("_outcome") != F.lit(EXISTING))
-    posts = new_rows.select(*cols, batch_col, F.when(F.col("_outcome") == F.lit(INSERT), F.lit(INSERT)).otherwise(F.lit(UPDATE_POSTIMAGE)).alias("_change_type"))
-    prev = applied.select(*[F.col(c).alias(f"_p_{c}") for c in cols], F.col(batch_col).alias("_p_batch"))
-    pres = (
-        links.where(F.col("_prev_batch").isNotNull() & (F.col("_outcome") == F.lit(UPDATE)))
-        .join(prev, (F.col(key) == F.col(f"_p_{key}")) & (F.col("_prev_batch") == F.col("_p_batch")))
-        .select(*[F.col(f"_p_{c}").alias(c) for c in cols], batch_col, F.lit(UPDATE_PREIMAGE).alias("_change_type"))
-    )
-    return (
-        posts.unionByName(pres)
-        .withColumn("_commit_version", F.col(batch_col).cast("long"))
-        .withColumn("_commit_timestamp", commit_time.cast("timestamp"))
-        .select(*cols, "_change_type", "_commit_version", "_commit_timestamp")
+    image = F.struct(*[F.col(c) for c in cols])
+    with_prev = applied.withColumn("_prev", F.when(F.col(key).isNotNull(), F.lag(image).over(seq)))
+    new_rows = with_prev.where(F.col("_outcome") != F.lit(EXISTING))
+    post = F.struct(image.alias("r"), F.when(F.col("_outcome") == F.lit(INSERT), F.lit(INSERT)).otherwise(F.lit(UPDATE_POSTIMAGE)).alias("t"))
+    pre = F.when(F.col("_outcome") == F.lit(UPDATE), F.struct(F.col("_prev").alias("r"), F.lit(UPDATE_PREIMAGE).alias("t")))
+    emitted = new_rows.select(F.col(batch_col), F.explode(F.array_compact(F.array(post, pre))).alias("_c"))
+    return emitted.select(
+        *[F.col(f"_c.r.{c}").alias(c) for c in cols],
+        F.col("_c.t").alias("_change_type"),
+        F.col(batch_col).cast("long").alias("_commit_version"),
+        commit_time.cast("timestamp").alias("_commit_timestamp"),
     )
 
 
 def replay_final(replayed: DataFrame, key: str, batch_col: str) -> DataFrame:
-    """The table after the last batch: each key's last applied row; NULL-key
-    inserts are all kept."""
+    """The table after the last batch: each key's last applied row (one
+    aggregate); NULL-key inserts are all kept."""
     applied = replayed.where(F.col("_outcome") != F.lit(UNCHANGED))
-    last = applied.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_lk")).agg(F.max(batch_col).alias("_lb"))
-    keyed = applied.join(last, (F.col(key) == F.col("_lk")) & (F.col(batch_col) == F.col("_lb"))).drop("_lk", "_lb")
+    keyed = newest_per_key(applied.where(F.col(key).isNotNull()), [key], newest_first=[batch_col], tiebreak=[])
     return keyed.unionByName(applied.where(F.col(key).isNull()))
 
 

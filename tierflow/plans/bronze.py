@@ -29,7 +29,7 @@ from tierflow.operators.quality import (
     suite_name_for,
 )
 from tierflow.schemas import BRONZE_COLUMNS, LANDING_COLUMNS
-from tierflow.sources.landing import FILES_PER_BATCH, batch_header_status, landing_batches
+from tierflow.sources.landing import FILES_PER_BATCH, batch_header_status, landing_batches, plan_micro_batches
 from tierflow.sources.tables import read_table
 
 BRONZE_TABLE = "posts_bronze"
@@ -43,9 +43,10 @@ def run_time_col(run_time: datetime | None = None) -> Column:
     return F.lit(run_time or DEFAULT_RUN_TIME).cast("timestamp")
 
 
-def read_landing(spark, base_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_landing(spark, base_dir: str, files_per_batch: int = FILES_PER_BATCH, plan: DataFrame | None = None) -> DataFrame:
     """Landing rows of every planned micro-batch, from the manifest and the snapshot rows."""
-    return landing_batches(read_table(spark, base_dir, "snapshot_files"), read_table(spark, base_dir, "post_snapshots"), files_per_batch)
+    manifest = read_table(spark, base_dir, "snapshot_files")
+    return landing_batches(manifest, read_table(spark, base_dir, "post_snapshots"), files_per_batch, plan=plan)
 
 
 def read_suite(spark, base_dir: str, table_name: str = BRONZE_TABLE) -> Suite:
@@ -101,9 +102,10 @@ def route_batches(
 def bronze_from_tables(spark, base_dir: str, run_time: datetime | None = None, table_level: bool = True) -> tuple[DataFrame, DataFrame]:
     """Bronze rows and quarantine records of every landing batch, in batch form."""
     manifest = read_table(spark, base_dir, "snapshot_files")
-    batches = landing_batches(manifest, read_table(spark, base_dir, "post_snapshots"))
+    plan = plan_micro_batches(manifest)
+    batches = landing_batches(manifest, read_table(spark, base_dir, "post_snapshots"), plan=plan)
     suite = resolve_suite(read_table(spark, base_dir, "rule_suites"), BRONZE_TABLE)
-    columns_ok = batch_header_status(manifest) if table_level else None
+    columns_ok = batch_header_status(manifest, plan=plan) if table_level else None
     return route_batches(batches, suite, columns_ok, run_time)
 
 

@@ -96,7 +96,9 @@ def quarantine_rows(spark: SparkSession, base_dir: str, run_time: datetime | Non
 def quarantine_batch_table_level(spark: SparkSession, base_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Whole batches quarantined because a file's column set is wrong."""
     manifest = read_table(spark, base_dir, "snapshot_files")
-    _, quarantine = route_batches(read_landing(spark, base_dir), read_suite(spark, base_dir), batch_header_status(manifest), run_time)
+    plan = plan_micro_batches(manifest)
+    status = batch_header_status(manifest, plan=plan)
+    _, quarantine = route_batches(read_landing(spark, base_dir, plan=plan), read_suite(spark, base_dir), status, run_time)
     return quarantine.where(F.col("violated_rules") == F.lit(TABLE_LEVEL_REASON))
 
 

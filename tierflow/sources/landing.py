@@ -34,10 +34,18 @@ def select_landing_files(manifest: DataFrame) -> DataFrame:
 def plan_micro_batches(manifest: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Number the picked files in arrival order (then path) and cut them into
     batches of ``files_per_batch``: ``files_before`` is the file's rank from 0 and
-    ``batch_id`` is ``files_before // files_per_batch``."""
-    files = select_landing_files(manifest)
+    ``batch_id`` is ``files_before // files_per_batch``.
+
+    The plan (one row per file) is checkpointed to the session's checkpoint
+    folder: every job reading landing batches reuses one fixed numbering, and
+    the plans built on it do not recompute the ranking."""
+    from tierflow.session import checkpoint_root
+
+    files = select_landing_files(manifest).select("path", "file_name", "arrived_at", "scraped_at", "header")
     ranked = dense_index(files, [F.col("arrived_at").asc_nulls_last(), F.col("path").asc()], name="files_before")
-    return ranked.withColumn("batch_id", F.floor(F.col("files_before") / F.lit(files_per_batch)).cast("long"))
+    planned = ranked.withColumn("batch_id", F.floor(F.col("files_before") / F.lit(files_per_batch)).cast("long"))
+    checkpoint_root(manifest.sparkSession)
+    return planned.checkpoint(eager=True)
 
 
 def landing_batches(
@@ -45,11 +53,13 @@ def landing_batches(
     snapshots: DataFrame,
     files_per_batch: int = FILES_PER_BATCH,
     keep: tuple[str, ...] = (),
+    plan: DataFrame | None = None,
 ) -> DataFrame:
     """The landing rows of every micro-batch: each planned delivery joined to
     the snapshot rows of its file name. Output: the 14 landing columns,
-    ``batch_id`` and any manifest columns named in ``keep``."""
-    plan = plan_micro_batches(manifest, files_per_batch).select(
+    ``batch_id`` and any manifest columns named in ``keep``. Pass ``plan`` to
+    reuse an already computed micro-batch plan."""
+    plan = (plan if plan is not None else plan_micro_batches(manifest, files_per_batch)).select(
         F.col("file_name").alias("_delivery_name"), "batch_id", *keep
     )
     # A delivery is tiny next to its rows; the planner picks the join side by size.
@@ -79,11 +89,11 @@ def header_check(manifest: DataFrame, expected: list[str] | tuple[str, ...] = tu
     ).toDF("path", "passes", "missing", "extra")
 
 
-def batch_header_status(manifest: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def batch_header_status(manifest: DataFrame, files_per_batch: int = FILES_PER_BATCH, plan: DataFrame | None = None) -> DataFrame:
     """Per batch: ``columns_ok`` is false when any of its files has a header that
     does not name exactly the landing columns."""
-    plan = plan_micro_batches(manifest, files_per_batch).select("path", "batch_id")
-    checks = header_check(manifest).select("path", "passes")
-    return plan.join(checks, "path").groupBy("batch_id").agg(
+    plan = plan if plan is not None else plan_micro_batches(manifest, files_per_batch)
+    checks = header_check(plan).select("path", "passes")
+    return plan.select("path", "batch_id").join(checks, "path").groupBy("batch_id").agg(
         F.bool_and("passes").alias("columns_ok"), F.count(F.lit(1)).alias("files")
     )

@@ -147,13 +147,24 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     )
 
 
-def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """First line of each file, as ``(path, header)``; one tiny read per file."""
-    parts = [spark.read.text(p).limit(1).select(F.lit(p).alias("path"), F.col("value").alias("header")) for p in paths]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a file, read through the Hadoop filesystem (no job)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def header_matches(header: str | None, expected: list[str] | tuple[str, ...] = tuple(LANDING_COLUMNS)) -> bool:
+    """A header (byte-order mark ignored) names exactly the expected column set."""
+    if header is None:
+        return False
+    names = header[1:] if header.startswith("\ufeff") else header
+    return set(names.split(",")) == set(expected)
 
 
 def bronze_batch_logic(
@@ -164,19 +175,15 @@ def bronze_batch_logic(
     on_step: StepHook | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """Validate and route one landing micro-batch: quarantine first, then bronze."""
-    from tierflow.sources.landing import header_names
-
-    expected = sorted(LANDING_COLUMNS)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         columns_ok = None
         if table_level:
-            # The files of one micro-batch are bounded by the per-trigger file cap.
+            # The files of one micro-batch are bounded by the per-trigger file cap,
+            # so their header lines are read directly rather than by a job.
             paths = [r["path"] for r in batch.select("path").distinct().collect()]
-            headers = file_headers(spark, paths).select(F.array_sort(F.array_distinct(header_names())).alias("names"))
-            ok = headers.where(F.col("names") != F.array(*[F.lit(c) for c in expected])).isEmpty()
+            ok = all(header_matches(first_line(spark, p)) for p in paths)
             columns_ok = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(ok).alias("columns_ok"))
         good, bad = route_batches(rows.drop("path"), suite, columns_ok, run_time)
         store.quarantine.write(bad.drop("batch_id") if "batch_id" in bad.columns else bad, batch_id)
