@@ -66,18 +66,20 @@ def resolve_suite(rule_suites: DataFrame, table_name: str, on_missing_suite: str
 def route_batches(
     batches: DataFrame,
     suite: Suite | None,
-    columns_ok: DataFrame | None = None,
+    columns_ok: DataFrame | bool | None = None,
     run_time: datetime | None = None,
     table_name: str = BRONZE_TABLE,
 ) -> tuple[DataFrame, DataFrame]:
     """Split landing batches into (bronze rows, quarantine records).
 
-    ``columns_ok`` has one row per batch (``batch_id``, ``columns_ok``); it is
-    joined by batch id, one small row per batch. Bronze rows carry the landing
-    columns, ``load_time`` and ``batch_id``."""
+    ``columns_ok`` is either one row per batch (``batch_id``, ``columns_ok``),
+    joined by batch id, or one verdict for all the rows (a single micro-batch).
+    Bronze rows carry the landing columns, ``load_time`` and ``batch_id``."""
     stamp = run_time_col(run_time)
     rows = batches.withColumn("load_time", stamp)
-    if columns_ok is not None:
+    if isinstance(columns_ok, bool):
+        table_ok = F.lit(columns_ok)
+    elif columns_ok is not None:
         rows = rows.join(columns_ok.select("batch_id", "columns_ok"), "batch_id", "left")
         table_ok = F.coalesce(F.col("columns_ok"), F.lit(True))
     else:

@@ -175,24 +175,32 @@ def bronze_batch_logic(
     on_step: StepHook | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """Validate and route one landing micro-batch: quarantine first, then bronze."""
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        columns_ok = None
-        if table_level:
-            # The files of one micro-batch are bounded by the per-trigger file cap,
-            # so their header lines are read directly rather than by a job.
+        # The files of one micro-batch are bounded by the per-trigger file cap:
+        # listing them is tiny, tells an empty batch apart, and their header
+        # lines are read directly rather than by a job.
+        batch = batch.persist()
+        try:
             paths = [r["path"] for r in batch.select("path").distinct().collect()]
-            ok = all(header_matches(first_line(spark, p)) for p in paths)
-            columns_ok = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(ok).alias("columns_ok"))
-        good, bad = route_batches(rows.drop("path"), suite, columns_ok, run_time)
+            if not paths:
+                return
+            rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            ok = all(header_matches(first_line(spark, p)) for p in paths) if table_level else True
+            _route(rows, ok, batch_id)
+            store.ingest_log.write(spark.createDataFrame([(p,) for p in paths], "path string"), batch_id)
+        finally:
+            batch.unpersist()
+
+    def _route(rows: DataFrame, ok: bool, batch_id: int) -> None:
+        good, bad = route_batches(rows.drop("path"), suite, ok, run_time)
         store.quarantine.write(bad.drop("batch_id") if "batch_id" in bad.columns else bad, batch_id)
         if on_step:
             on_step("quarantine_written", batch_id)
         store.bronze.write(good.drop("batch_id"), batch_id)
         if on_step:
             on_step("bronze_written", batch_id)
-        store.ingest_log.write(batch.select("path").distinct(), batch_id)
 
     return process
 
@@ -210,7 +218,8 @@ def run_bronze(
 ):
     """Start (and with ``available_now`` drain) the bronze stage."""
     source = landing_stream(spark, landing_dir, files_per_trigger)
-    return start_stage(source, bronze_batch_logic(store, suite, run_time, on_step=on_step), "bronze", store.checkpoint("bronze"), trigger, interval)
+    logic = bronze_batch_logic(store, suite, run_time, on_step=on_step)
+    return start_stage(source, logic, "bronze", store.checkpoint("bronze"), trigger, interval, skip_empty=False)
 
 
 # ---------------------------------------------------------------------------
