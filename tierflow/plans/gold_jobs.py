@@ -177,3 +177,16 @@ def score_quantiles_by_format(spark: SparkSession, base_dir: str, accuracy: int
         F.percentile_approx("score", [0.5, 0.9], accuracy).alias("_q"),
     ).select("format", "posts", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"))
 
+
+
+def skip_empty_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per commit version from 0 to the highest: its change rows, and whether a
+    batch with that many rows is written (only non-empty ones are)."""
+    changes = _changes(spark, base_dir)
+    top = changes.agg(F.max("_commit_version")).first()[0]
+    if top is None:
+        return spark.createDataFrame([], "commit_version bigint, rows bigint, written boolean")
+    versions = spark.range(0, int(top) + 1).select(F.col("id").alias("commit_version"))
+    counts = changes.groupBy(F.col("_commit_version").alias("commit_version")).agg(F.count(F.lit(1)).alias("rows"))
+    out = versions.join(counts, "commit_version", "left").select("commit_version", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+    return out.withColumn("written", F.col("rows") > F.lit(0))

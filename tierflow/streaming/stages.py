@@ -54,7 +54,7 @@ from tierflow.schemas import (
 )
 from tierflow.sources.landing import FILES_PER_BATCH
 from tierflow.streaming.runner import AVAILABLE_NOW, start_stage
-from tierflow.streaming.store import BatchFolderTable
+from tierflow.streaming.store import BatchFolderTable, ensure_folder
 
 FACT_SCHEMA = T.StructType(
     [f for f in CHANGE_SCHEMA.fields if f.name in FACT_COLUMNS and f.name != "update_time"]
@@ -131,7 +131,9 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     """Headed CSV snapshots under ``landing_dir`` (any depth) as a stream under
     the declared landing schema, with each row's file ``path``. Columns bind by
     position; a byte-order mark is skipped; hidden, temporary and non-CSV
-    files are ignored; oldest files come first."""
+    files are ignored; oldest files come first. A missing folder is created,
+    so the stream can start before the first file lands."""
+    ensure_folder(spark, landing_dir)
     return (
         spark.readStream.schema(LANDING_SCHEMA)
         .option("header", True)

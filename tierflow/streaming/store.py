@@ -36,6 +36,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if it does not exist yet."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is missing)."""
     p, fs = _fs(spark, path)
@@ -103,9 +110,14 @@ class BatchFolderTable:
         """Rows of batches numbered below ``batch_id`` (partition-pruned)."""
         return self.read().where(F.col(self.batch_col) < F.lit(int(batch_id)))
 
+    def ensure(self) -> None:
+        """Create the table's folder if it does not exist yet."""
+        ensure_folder(self.spark, self.root)
+
     def stream(self, max_files_per_trigger: int | None = None, starting_batch: int = 0) -> DataFrame:
         """The table's new files as a stream from ``starting_batch`` on, with the
         batch id column. Files removed later are never reported."""
+        self.ensure()
         reader = self.spark.readStream.schema(self.full_schema()).option("basePath", self.root)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
