@@ -127,10 +127,16 @@ class Store:
 # Bronze
 
 
+# A value no text field holds: an unquoted empty field reads as NULL, while a
+# quoted empty field ("") keeps its empty string, as stored.
+NO_TEXT = "\u0000"
+
+
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Headed CSV snapshots under ``landing_dir`` (any depth) as a stream under
     the declared landing schema, with each row's file ``path``. Columns bind by
-    position; a byte-order mark is skipped; hidden, temporary and non-CSV
+    position; a byte-order mark is skipped; NULL and empty text stay apart;
+    bad numbers read as NULL; hidden, temporary and non-CSV
     files are ignored; oldest files come first. A missing folder is created,
     so the stream can start before the first file lands."""
     ensure_folder(spark, landing_dir)
@@ -140,6 +146,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
         .option("escape", '"')
         .option("multiLine", True)
         .option("encoding", "UTF-8")
+        .option("nullValue", NO_TEXT)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
         .option("maxFilesPerTrigger", files_per_trigger)
