@@ -117,7 +117,7 @@ def suite_from_dict(doc: dict) -> Suite:
 def load_suite(rule_suites: DataFrame, suite_name: str) -> Suite:
     """Read one suite from a rule table (``suite_name, rule_no, rule_type,
     column_name, kwargs``). Suites are small declarations, so the matching
-    rows are brought to the driver. Raises ``SuiteNotFound`` if there are none."""
+    rows are brought to the Spark driver. Raises ``SuiteNotFound`` if there are none."""
     rows = (
         rule_suites.where(F.col("suite_name") == F.lit(suite_name))
         .select("rule_no", "rule_type", "column_name", "kwargs")

@@ -133,7 +133,7 @@ def approx_heavy_authors(spark: SparkSession, base_dir: str, share: float = 0.01
 
     Counting is one pass with map-side partial aggregation, so a prolific
     author is summed per partition before anything moves; the total is one
-    number. The counts are exact, which the approximate contract allows."""
+    number. The counts are exact, so they are within any approximation bound."""
     snaps = read_table(spark, base_dir, "post_snapshots").where(F.col("author").isNotNull())
     counts = snaps.groupBy("author").agg(F.count(F.lit(1)).alias("est_rows"))
     total = counts.agg(F.sum("est_rows")).first()[0] or 0

@@ -10,7 +10,7 @@ Given landing rows tagged with ``batch_id``:
    with ``"raise"`` the job fails.
 
 Everything is one pass of Column predicates over the rows; nothing is
-collected and no row ids travel through the driver.
+collected and no row ids travel through the Spark driver.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def route_batches(
     """Split landing batches into (bronze rows, quarantine records).
 
     ``columns_ok`` is either one row per batch (``batch_id``, ``columns_ok``),
-    joined by batch id, or one verdict for all the rows (a single micro-batch).
+    joined by batch id, or one answer for all the rows (a single micro-batch).
     Bronze rows carry the landing columns, ``load_time`` and ``batch_id``."""
     stamp = run_time_col(run_time)
     rows = batches.withColumn("load_time", stamp)
