@@ -103,6 +103,16 @@ fold(post_id, k, batch_id, hs, hc, hu, outcome) AS (
 last_applied AS (SELECT post_id, max(batch_id) AS b FROM fold WHERE outcome <> 'unchanged' GROUP BY post_id),
 final AS (SELECT w.* FROM win w JOIN last_applied a ON w.post_id = a.post_id AND w.batch_id = a.b)"""
 
+SILVER_FEED_CTE = f"""{SILVER_CTE},
+applied AS (SELECT w.*, f.outcome, lag(w.batch_id) OVER (PARTITION BY w.post_id ORDER BY w.batch_id) AS prev_b
+  FROM win w JOIN fold f ON w.post_id = f.post_id AND w.batch_id = f.batch_id WHERE f.outcome <> 'unchanged'),
+feed AS (
+  SELECT {_cols(SILVER_COLS)}, CASE WHEN outcome = 'insert' THEN 'insert' ELSE 'update_postimage' END AS _change_type,
+    batch_id AS _commit_version, {RUN_TIME} AS _commit_timestamp FROM applied
+  UNION ALL
+  SELECT {_cols(SILVER_COLS, 'p.')}, 'update_preimage', a.batch_id, {RUN_TIME}
+  FROM applied a JOIN applied p ON a.post_id = p.post_id AND a.prev_b = p.batch_id WHERE a.outcome = 'update')"""
+
 FORMAT = "CASE WHEN coalesce(is_self, false) THEN 'text' WHEN coalesce(is_video, false) THEN 'video' ELSE 'Others' END"
 
 # --- change feed ---------------------------------------------------------------------
@@ -146,6 +156,42 @@ plan_m AS (SELECT s.*, m.post_id IS NOT NULL AS matched, coalesce(m.differ, fals
   FROM src s LEFT JOIN m ON s.post_id = m.post_id)"""
 
 
+def _json_value(c: str) -> str:
+    """A bronze column as the JSON value Spark's to_json writes for it."""
+    if c == "upvote_ratio":
+        return "CASE WHEN isnan(upvote_ratio) THEN to_json('NaN') ELSE to_json(upvote_ratio) END"
+    if c == "extracted_time":
+        return "strftime(timezone('UTC', extracted_time), '%Y-%m-%dT%H:%M:%S.%g') || 'Z'"
+    if c == "load_time":
+        return "'2026-03-01T00:00:00.000Z'"
+    return c
+
+
+RAW_DATA = (
+    "CAST(json_merge_patch('{}', json_object("
+    + ", ".join(f"'{c}', {_json_value(c)}" for c in LANDING_COLS + ["load_time"])
+    + ")) AS VARCHAR)"
+)
+
+
+KIDS_CTE = """kids AS (
+  SELECT page_id, fetched_at, CAST(k.i - 1 AS INT) AS position, k.c AS c
+  FROM (SELECT page_id, fetched_at, CAST(json_extract(body, '$.data.children') AS JSON[]) AS ch FROM listing_pages
+        WHERE http_status = 200 AND json_valid(body) AND json_extract(body, '$.data.children') IS NOT NULL) p,
+       LATERAL (SELECT unnest(p.ch) AS c, generate_subscripts(p.ch, 1) AS i) k),
+vals AS (SELECT page_id, position, 'title' AS field, json_extract_string(c, '$.data.title') AS value FROM kids
+         UNION ALL SELECT page_id, position, 'selftext', json_extract_string(c, '$.data.selftext') FROM kids)"""
+
+UNICODE_SPACE = "[\\t\\n\\x0b\\f\\r \\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+"
+
+
+ROW_JSON = (
+    "CAST(json_merge_patch('{}', json_object("
+    + ", ".join(f"'{c}', {_json_value(c)}" for c in LANDING_COLS)
+    + ")) AS VARCHAR)"
+)
+
+
 def _q(*parts: str) -> str:
     return "\n".join(parts)
 
@@ -167,6 +213,12 @@ st AS (""" + " UNION ALL ".join(
     ) + """)
 SELECT batch_id, rule_no, rule_label, failed_rows, failed_rows = 0 AS success,
        bool_and(failed_rows = 0) OVER (PARTITION BY batch_id) AS batch_success FROM st""",
+    "quarantine_rows": f"""WITH {PLAN_CTE}
+SELECT 'posts_bronze' AS table_name, CAST(batch_id AS VARCHAR) AS gx_batch_id, {REASONS} AS violated_rules,
+       {RAW_DATA} AS raw_data, {RUN_TIME} AS ingestion_time FROM landing WHERE {ANY_BAD}""",
+    "quarantine_batch_table_level": f"""WITH {PLAN_CTE}, {BATCH_OK_CTE}
+SELECT 'posts_bronze' AS table_name, CAST(batch_id AS VARCHAR) AS gx_batch_id, 'Table-level Error' AS violated_rules,
+       {RAW_DATA} AS raw_data, {RUN_TIME} AS ingestion_time FROM landing JOIN batch_ok USING (batch_id) WHERE NOT ok""",
     "route_valid_rows": f"WITH {PLAN_CTE} SELECT {_cols(LANDING_COLS)}, batch_id FROM landing WHERE NOT {ANY_BAD}",
     "validate_fail_open": f"WITH {PLAN_CTE} SELECT {_cols(LANDING_COLS)}, batch_id FROM landing",
     "quarantine_count_per_batch": f"""WITH {PLAN_CTE}
@@ -206,16 +258,7 @@ FROM allb a LEFT JOIN per p USING (batch_id)""",
 SELECT post_id, arg_max(extracted_time, batch_id) AS final_extracted_time, max(extracted_time) AS max_held_extracted_time
 FROM applied GROUP BY post_id HAVING arg_max(extracted_time, batch_id) < max(extracted_time)""",
     ),
-    "silver_change_feed": _q(
-        f"WITH RECURSIVE {SILVER_CTE},",
-        f"""applied AS (SELECT w.*, f.outcome, lag(w.batch_id) OVER (PARTITION BY w.post_id ORDER BY w.batch_id) AS prev_b
-  FROM win w JOIN fold f ON w.post_id = f.post_id AND w.batch_id = f.batch_id WHERE f.outcome <> 'unchanged')
-SELECT {_cols(SILVER_COLS)}, CASE WHEN outcome = 'insert' THEN 'insert' ELSE 'update_postimage' END AS _change_type,
-  batch_id AS _commit_version, {RUN_TIME} AS _commit_timestamp FROM applied
-UNION ALL
-SELECT {_cols(SILVER_COLS, 'p.')}, 'update_preimage', a.batch_id, {RUN_TIME}
-FROM applied a JOIN applied p ON a.post_id = p.post_id AND a.prev_b = p.batch_id WHERE a.outcome = 'update'""",
-    ),
+    "silver_change_feed": f"WITH RECURSIVE {SILVER_FEED_CTE} SELECT * FROM feed",
     "merge_if_changed": _q(
         f"WITH {SOURCE_CTE},",
         f"""applied AS (SELECT {_cols(SILVER_COLS)} FROM plan_m WHERE NOT matched OR differ)
@@ -314,6 +357,26 @@ FROM f GROUP BY 1""",
        LATERAL (SELECT unnest(p.ch) AS c, generate_subscripts(p.ch, 1) AS i) k),
 vals AS (SELECT page_id, position, 'title' AS field, title AS value FROM kids UNION ALL SELECT page_id, position, 'selftext', selftext FROM kids)
 SELECT page_id, position, field, regexp_replace(value, '["''“”‘’\\\\]', '', 'g') AS value FROM vals""",
+    "normalize_punctuation": f"""WITH {KIDS_CTE}
+SELECT page_id, position, field, translate(value, chr(8212) || chr(160) || chr(8203), '- ') AS value FROM vals""",
+    "collapse_whitespace": f"""WITH {KIDS_CTE}
+SELECT page_id, position, field, trim(regexp_replace(value, '{UNICODE_SPACE}', ' ', 'g'), ' ') AS value FROM vals""",
+    "listing_flatten": f"""WITH {KIDS_CTE}
+SELECT page_id, position, json_extract_string(c, '$.data.id') AS post_id,
+  coalesce(json_extract_string(c, '$.data.title'), '') AS title, coalesce(json_extract_string(c, '$.data.author'), '') AS author,
+  TRY_CAST(json_extract(c, '$.data.score') AS INT) AS score, TRY_CAST(json_extract(c, '$.data.upvote_ratio') AS DOUBLE) AS upvote_ratio,
+  TRY_CAST(json_extract(c, '$.data.num_comments') AS INT) AS comments, json_extract_string(c, '$.data.link_flair_text') AS flair,
+  TRY_CAST(json_extract(c, '$.data.is_video') AS BOOLEAN) AS is_video, TRY_CAST(json_extract(c, '$.data.is_self') AS BOOLEAN) AS is_self,
+  json_extract_string(c, '$.data.domain') AS domain, json_extract_string(c, '$.data.url') AS url,
+  TRY_CAST(json_extract(c, '$.data.created_utc') AS DOUBLE) AS created_utc,
+  coalesce(json_extract_string(c, '$.data.selftext'), '') AS selftext, fetched_at FROM kids""",
+    "row_to_json": f"SELECT source_file, {ROW_JSON} AS raw_data FROM post_snapshots",
+    "listing_page_status": """SELECT CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_error'
+    WHEN NOT json_valid(body) OR json_extract(body, '$.data.children') IS NULL OR json_type(json_extract(body, '$.data.children')) <> 'ARRAY' THEN 'unparsable'
+    ELSE 'ok' END AS page_status, count(*) AS pages FROM listing_pages GROUP BY 1""",
+    "skip_empty_batch": """WITH v AS (SELECT range AS commit_version FROM range(0, (SELECT max(_commit_version) + 1 FROM state_changes))),
+c AS (SELECT _commit_version AS commit_version, count(*) AS rows FROM state_changes GROUP BY 1)
+SELECT v.commit_version, coalesce(c.rows, 0) AS rows, coalesce(c.rows, 0) > 0 AS written FROM v LEFT JOIN c USING (commit_version)""",
     "epoch_to_string": """WITH kids AS (
   SELECT page_id, CAST(k.i - 1 AS INT) AS position, TRY_CAST(json_extract(k.c, '$.data.created_utc') AS DOUBLE) AS t
   FROM (SELECT page_id, CAST(json_extract(body, '$.data.children') AS JSON[]) AS ch FROM listing_pages
