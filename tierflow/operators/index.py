@@ -57,3 +57,27 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def running_total(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    value: str,
+    name: str = "running_total",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to and including this
+    one in ``order_by`` (a total order). Rows are range-partitioned on the
+    order; each partition sums its own rows and adds the totals of the
+    partitions before it, so no task holds more than one range."""
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.sum(value).over(within))
+    totals = ranged.groupBy("_part").agg(F.sum(value).alias("_t"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: bounded by the partition count, so safe to broadcast.
+    offsets = totals.select("_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_offset"))
+    return local.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_local") + F.col("_offset")).drop("_part", "_local", "_offset")

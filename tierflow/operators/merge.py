@@ -283,10 +283,12 @@ def state_as_of(changes: DataFrame, version: int, key: str = "post_id", columns:
 
 def latest_change_per_key(changes: DataFrame, key: str = "post_id") -> DataFrame:
     """Each commit reduced to one change row per key (NULL key one group): the
-    newest ``extracted_time``; ties to the post-image, then the smallest row."""
+    newest ``extracted_time``; ties to the post-image, then the smallest row.
+    Works on any subset of the change columns that keeps these."""
+    cols = [c for c in CHANGE_COLUMNS if c in changes.columns]
     return newest_per_key(
-        changes,
+        changes.select(*cols),
         ["_commit_version", key],
         newest_first=["extracted_time"],
         preferred=[F.col("_change_type") == F.lit(UPDATE_POSTIMAGE)],
-    ).select(*CHANGE_COLUMNS)
+    ).select(*cols)

@@ -22,23 +22,36 @@ from tierflow.operators.merge import latest_change_per_key
 from tierflow.schemas import DIMENSIONS, FACT_COLUMNS
 
 
-def fact_projection(changes: DataFrame, update_time: Column | None = None) -> DataFrame:
+def fact_projection(changes: DataFrame, update_time: Column | None = None, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """Change rows shaped as fact rows: the format class added, flags,
     ``load_time`` and change columns dropped, ``update_time`` = the commit time."""
     stamp = update_time if update_time is not None else F.col("_commit_timestamp")
-    return changes.withColumn("format", classify_format()).withColumn("update_time", stamp.cast("timestamp")).select(*FACT_COLUMNS)
+    return changes.withColumn("format", classify_format()).withColumn("update_time", stamp.cast("timestamp")).select(*columns)
 
 
-def fact_from_changes(changes: DataFrame, key: str = "post_id") -> DataFrame:
+# Columns the fact computation itself needs besides the ones asked for.
+_FACT_ORDER_COLUMNS = ("extracted_time", "_change_type", "_commit_version", "_commit_timestamp", "is_self", "is_video")
+
+
+def fact_from_changes(changes: DataFrame, key: str = "post_id", columns: Sequence[str] | None = None) -> DataFrame:
     """The final fact table after applying every commit in version order.
 
     Non-NULL keys: the winner of the highest commit holding the key. NULL-key
-    winners (one per commit) are appended rather than matched."""
+    winners (one per commit) are appended rather than matched.
+
+    ``columns`` limits the output to some fact columns; only those (and the
+    ones that decide the winners) are read, so reports skip large text. Rows
+    equal in commit, key and change type are copies, so the choice of winner
+    does not depend on the columns left out."""
+    wanted = list(FACT_COLUMNS if columns is None else columns)
+    if columns is not None:
+        needed = {key, *_FACT_ORDER_COLUMNS, *[c for c in wanted if c not in ("format", "update_time")]}
+        changes = changes.select(*[c for c in changes.columns if c in needed])
     winners = latest_change_per_key(changes, key)
     keyed = winners.where(F.col(key).isNotNull())
     final = newest_per_key(keyed, [key], newest_first=["_commit_version"], tiebreak=[])
     rows = final.unionByName(winners.where(F.col(key).isNull()))
-    return fact_projection(rows)
+    return fact_projection(rows, columns=wanted)
 
 
 def dimension_members(changes: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:

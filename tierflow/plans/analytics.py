@@ -16,7 +16,7 @@ from tierflow.functions.casts import hours_between, parse_utc_strict, seconds_be
 from tierflow.operators.dedup import newest_per_key
 from tierflow.operators.quality import reasons
 from tierflow.plans.bronze import read_suite
-from tierflow.schemas import KEY, LANDING_COLUMNS
+from tierflow.schemas import KEY
 from tierflow.sources.landing import select_landing_files
 from tierflow.sources.tables import read_table
 
@@ -63,7 +63,9 @@ def top_posts_per_day(spark: SparkSession, base_dir: str, k: int = 10) -> DataFr
     """The ``k`` highest-scoring posts created on each UTC day, by their latest
     valid observation. Per-day top-k is filtered before the shuffle."""
     obs = valid_observations(spark, base_dir).where(F.col("created_utc").isNotNull())
-    latest = newest_per_key(obs, [KEY], newest_first=["extracted_time", "score"], tiebreak=LANDING_COLUMNS)
+    # Only the reported columns travel; remaining ties go to the smallest title, then creation time.
+    obs = obs.select(KEY, "extracted_time", "score", "title", "created_utc")
+    latest = newest_per_key(obs, [KEY], newest_first=["extracted_time", "score"], tiebreak=["title", "created_utc"])
     dated = latest.select(KEY, "score", "title", utc_date(parse_utc_strict("created_utc")).alias("day"))
     order = Window.partitionBy("day").orderBy(F.col("score").desc_nulls_last(), F.col(KEY).asc())
     ranked = dated.withColumn("rank", F.row_number().over(order))

@@ -33,9 +33,9 @@ def gold_star_schema_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return fact_from_changes(_changes(spark, base_dir))
 
 
-def current_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fact rows of non-NULL posts."""
-    return gold_star_schema_batch(spark, base_dir).where(F.col(KEY).isNotNull())
+def current_facts(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """Fact rows of non-NULL posts (optionally only some fact columns)."""
+    return fact_from_changes(_changes(spark, base_dir), columns=columns).where(F.col(KEY).isNotNull())
 
 
 def gold_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def gold_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_posts_by_format(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact rows per format with score and comment totals."""
-    fact = gold_star_schema_batch(spark, base_dir)
+    fact = fact_from_changes(_changes(spark, base_dir), columns=[KEY, "format", "score", "comments"])
     return fact.groupBy("format").agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum("score").cast("long").alias("total_score"),
@@ -115,7 +115,7 @@ def silver_gold_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
     state = current_from_changes(changes).where(F.col(KEY).isNotNull()).select(
         KEY, F.col("extracted_time").alias("silver_extracted_time"), F.col("score").alias("silver_score"), F.lit(True).alias("_in_silver")
     )
-    fact = fact_from_changes(changes).where(F.col(KEY).isNotNull()).select(
+    fact = fact_from_changes(changes, columns=[KEY, "extracted_time", "score"]).where(F.col(KEY).isNotNull()).select(
         KEY, F.col("extracted_time").alias("gold_extracted_time"), F.col("score").alias("gold_score")
     )
     joined = fact.join(state, KEY, "left")
@@ -130,7 +130,9 @@ def silver_gold_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
 def author_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per author of the fact table: posts, totals, mean ratio and last seen."""
     changes = _changes(spark, base_dir)
-    fact = fact_from_changes(changes).where(F.col(KEY).isNotNull()).where(F.col("author").isNotNull())
+    fact = fact_from_changes(changes, columns=[KEY, "author", "score", "comments", "upvote_ratio"]).where(F.col(KEY).isNotNull()).where(
+        F.col("author").isNotNull()
+    )
     per_author = fact.groupBy("author").agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum("score").cast("long").alias("total_score"),
@@ -143,7 +145,7 @@ def author_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flair_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per flair and format: current posts, totals and mean score."""
-    fact = current_facts(spark, base_dir)
+    fact = current_facts(spark, base_dir, [KEY, "flair", "format", "score", "comments"])
     return fact.groupBy("flair", "format").agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum("score").cast("long").alias("total_score"),
@@ -162,7 +164,7 @@ def dense_rank_desc(df: DataFrame, value: str, rank_name: str = "rank") -> DataF
 
 def domain_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each domain's share of current posts, ranked by posts."""
-    fact = current_facts(spark, base_dir)
+    fact = current_facts(spark, base_dir, [KEY, "domain"])
     per_domain = fact.groupBy("domain").agg(F.count(F.lit(1)).alias("posts"))
     total = fact.count()
     shared = per_domain.withColumn("share", F.col("posts") / F.lit(float(total)) if total else F.lit(None).cast("double"))
@@ -171,7 +173,7 @@ def domain_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_quantiles_by_format(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of current scores per format."""
-    fact = current_facts(spark, base_dir).where(F.col("score").isNotNull())
+    fact = current_facts(spark, base_dir, [KEY, "format", "score"]).where(F.col("score").isNotNull())
     return fact.groupBy("format").agg(
         F.count(F.lit(1)).alias("posts"),
         F.percentile_approx("score", [0.5, 0.9], accuracy).alias("_q"),

@@ -327,7 +327,7 @@ SELECT a.post_id, a.observations, a.first_seen, a.last_seen, f.first_score, l.la
 FROM agg a JOIN f USING (post_id) JOIN l USING (post_id)""",
     "top_posts_per_day": f"""WITH obs AS (SELECT * FROM post_snapshots WHERE post_id IS NOT NULL AND created_utc IS NOT NULL AND NOT {ANY_BAD}),
 lat AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY post_id
-   ORDER BY extracted_time DESC NULLS LAST, score DESC NULLS LAST, {_asc(LANDING_COLS)}) AS rn FROM obs) WHERE rn = 1),
+   ORDER BY extracted_time DESC NULLS LAST, score DESC NULLS LAST, title ASC NULLS FIRST, created_utc ASC NULLS FIRST) AS rn FROM obs) WHERE rn = 1),
 d AS (SELECT post_id, score, title, CAST({PARSED_CREATED.replace("timezone('UTC', ", "(")} AS DATE) AS day FROM lat),
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY score DESC NULLS LAST, post_id ASC) AS rank FROM d)
 SELECT day, CAST(rank AS INT) AS rank, post_id, score, title FROM r WHERE rank <= 10""",

@@ -72,12 +72,10 @@ def outcome_counts(replayed: DataFrame, batch_ids: DataFrame) -> DataFrame:
         F.count_if(F.col("_outcome") == F.lit("update")).alias("updates"),
         F.count_if(F.col("_outcome") == F.lit("unchanged")).alias("unchanged"),
     )
-    from pyspark.sql import Window
+    from tierflow.operators.index import running_total
 
     full = batch_ids.select("batch_id").distinct().join(per_batch, "batch_id", "left").na.fill(0, ["inserts", "updates", "unchanged"])
-    # One row per batch: the running total runs over the batch list only.
-    running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return full.withColumn("silver_rows", F.sum("inserts").over(running)).select(
+    return running_total(full, ["batch_id"], "inserts", name="silver_rows").select(
         F.col("batch_id").cast("long"),
         F.col("inserts").cast("long"),
         F.col("updates").cast("long"),
