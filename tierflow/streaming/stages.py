@@ -93,6 +93,25 @@ class Store:
     def silver_changes(self) -> BatchFolderTable:
         return self._t("silver_changes", CHANGE_SCHEMA, "mb")
 
+    @property
+    def silver_snapshots(self) -> BatchFolderTable:
+        """Compacted current state: the latest change row of every key as of a micro-batch."""
+        return self._t("silver_snapshots", CHANGE_SCHEMA, "as_of")
+
+    def silver_changes_before(self, mb: int | None = None) -> DataFrame:
+        """Change rows that decide the state before micro-batch ``mb`` (all when
+        None): the latest snapshot below it, plus the change rows written after
+        that snapshot. Both reads prune by folder."""
+        snaps = [i for i in self.silver_snapshots.committed_ids() if mb is None or i < mb]
+        changes = self.silver_changes.read()
+        if mb is not None:
+            changes = changes.where(F.col("mb") < F.lit(int(mb)))
+        if not snaps:
+            return changes.drop("mb")
+        last = snaps[-1]
+        base = self.silver_snapshots.read().where(F.col("as_of") == F.lit(last)).drop("as_of")
+        return base.unionByName(changes.where(F.col("mb") > F.lit(last)).drop("mb"))
+
     @property
     def fact(self) -> BatchFolderTable:
         return self._t("fact_posts", FACT_SCHEMA, "mb")
@@ -112,7 +131,7 @@ class Store:
         return self.quarantine.read().drop("batch_id")
 
     def silver_current(self) -> DataFrame:
-        return current_from_changes(self.silver_changes.read())
+        return current_from_changes(self.silver_changes_before())
 
     def fact_current(self) -> DataFrame:
         rows = self.fact.read()
@@ -235,25 +254,50 @@ def run_bronze(
 # Silver
 
 
-def silver_batch_logic(store: Store, run_time: datetime | None = None) -> Callable[[DataFrame, int], None]:
+def latest_images(changes: DataFrame) -> DataFrame:
+    """Per key the change row that holds its current state (pre-images left
+    out, deleted keys dropped, NULL keys kept), still in change layout."""
+    from tierflow.schemas import CHANGE_COLUMNS, DELETE, UPDATE_POSTIMAGE, UPDATE_PREIMAGE
+
+    images = changes.where(F.col("_change_type") != F.lit(UPDATE_PREIMAGE)).select(*CHANGE_COLUMNS)
+    keyed = newest_per_key(
+        images.where(F.col(KEY).isNotNull()), [KEY], newest_first=["_commit_version"],
+        preferred=[F.col("_change_type") == F.lit(UPDATE_POSTIMAGE)],
+    )
+    return keyed.where(F.col("_change_type") != F.lit(DELETE)).unionByName(images.where(F.col(KEY).isNull()))
+
+
+def silver_batch_logic(store: Store, run_time: datetime | None = None, snapshot_every: int = 20) -> Callable[[DataFrame, int], None]:
     def process(batch: DataFrame, mb: int) -> None:
-        if store.silver_changes.committed(mb):
-            return
-        rows = silver_input(batch, run_time)
-        keys = rows.select(KEY).where(F.col(KEY).isNotNull()).distinct()
-        prior = store.silver_changes.read_before(mb).join(keys, KEY, "left_semi")
-        held = current_from_changes(prior).select(*SILVER_COLUMNS)
-        replayed = replay_merge_if_changed(rows, KEY, "batch_id", METRIC_COLUMNS, tiebreak=list(LANDING_COLUMNS), existing=held)
-        changes = replay_changes(replayed, KEY, "batch_id", SILVER_COLUMNS, run_time_col(run_time))
-        store.silver_changes.write(changes, mb)
+        if not store.silver_changes.committed(mb):
+            rows = silver_input(batch, run_time)
+            keys = rows.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+            prior = store.silver_changes_before(mb).join(keys, KEY, "left_semi")
+            held = current_from_changes(prior).select(*SILVER_COLUMNS)
+            replayed = replay_merge_if_changed(rows, KEY, "batch_id", METRIC_COLUMNS, tiebreak=list(LANDING_COLUMNS), existing=held)
+            changes = replay_changes(replayed, KEY, "batch_id", SILVER_COLUMNS, run_time_col(run_time))
+            store.silver_changes.write(changes, mb)
+        if snapshot_every and (mb + 1) % snapshot_every == 0 and not store.silver_snapshots.committed(mb):
+            # Compaction: later batches read this snapshot instead of the whole history.
+            store.silver_snapshots.write(latest_images(store.silver_changes_before(mb + 1)), mb)
 
     return process
 
 
-def run_silver(spark: SparkSession, store: Store, run_time: datetime | None = None, trigger: str = AVAILABLE_NOW, interval: str = "5 seconds", starting_version: int = 0):
-    """Start (and with ``available_now`` drain) the silver stage over bronze."""
-    source = store.bronze.stream().where(F.col("batch_id") >= F.lit(starting_version))
-    return start_stage(source, silver_batch_logic(store, run_time), "silver", store.checkpoint("silver"), trigger, interval)
+def run_silver(
+    spark: SparkSession,
+    store: Store,
+    run_time: datetime | None = None,
+    trigger: str = AVAILABLE_NOW,
+    interval: str = "5 seconds",
+    starting_version: int = 0,
+    snapshot_every: int = 20,
+):
+    """Start (and with ``available_now`` drain) the silver stage over bronze,
+    compacting its state every ``snapshot_every`` micro-batches."""
+    source = store.bronze.stream(starting_batch=starting_version)
+    logic = silver_batch_logic(store, run_time, snapshot_every)
+    return start_stage(source, logic, "silver", store.checkpoint("silver"), trigger, interval)
 
 
 # ---------------------------------------------------------------------------
