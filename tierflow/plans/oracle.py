@@ -83,10 +83,7 @@ TYPED_COLS = """post_id, title, author, score, upvote_ratio, comments, flair,
 
 DIFFER = "(coalesce(s.score <> f.hs, false) OR coalesce(s.comments <> f.hc, false) OR coalesce(s.upvote_ratio <> f.hu, false))"
 
-SILVER_CTE = f"""{PLAN_CTE},
-{BATCH_OK_CTE},
-bronze AS (SELECT l.* FROM landing l JOIN batch_ok b USING (batch_id) WHERE b.ok AND NOT {ANY_BAD}),
-typed AS (SELECT {TYPED_COLS}, batch_id FROM bronze),
+SILVER_FOLD = f"""typed AS (SELECT {TYPED_COLS}, batch_id FROM bronze),
 win AS (SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY post_id, batch_id
       ORDER BY extracted_time DESC NULLS LAST, {_asc(LANDING_COLS)}) AS rn FROM typed) WHERE rn = 1),
@@ -103,6 +100,11 @@ fold(post_id, k, batch_id, hs, hc, hu, outcome) AS (
 last_applied AS (SELECT post_id, max(batch_id) AS b FROM fold WHERE outcome <> 'unchanged' GROUP BY post_id),
 final AS (SELECT w.* FROM win w JOIN last_applied a ON w.post_id = a.post_id AND w.batch_id = a.b)"""
 
+SILVER_CTE = f"""{PLAN_CTE},
+{BATCH_OK_CTE},
+bronze AS (SELECT l.* FROM landing l JOIN batch_ok b USING (batch_id) WHERE b.ok AND NOT {ANY_BAD}),
+{SILVER_FOLD}"""
+
 SILVER_FEED_CTE = f"""{SILVER_CTE},
 applied AS (SELECT w.*, f.outcome, lag(w.batch_id) OVER (PARTITION BY w.post_id ORDER BY w.batch_id) AS prev_b
   FROM win w JOIN fold f ON w.post_id = f.post_id AND w.batch_id = f.batch_id WHERE f.outcome <> 'unchanged'),

@@ -89,6 +89,21 @@ class Store:
         """Which files each bronze micro-batch read."""
         return self._t("ingest_log", INGEST_LOG_SCHEMA, "batch_id")
 
+    def log_files(self, batch_id: int, paths: list[str]) -> None:
+        """Record the files a bronze micro-batch read: one small text file per
+        batch, written once through the Hadoop filesystem (no job)."""
+        from tierflow.streaming.store import write_text_once
+
+        write_text_once(self.spark, f"{self.ingest_log.folder(batch_id)}/files.txt", "\n".join(paths) + "\n")
+
+    def logged_files(self) -> DataFrame:
+        """``(batch_id, path)`` of every file bronze has read."""
+        root = self.ingest_log.root
+        if not self.ingest_log.committed_ids():
+            return self.spark.createDataFrame([], "batch_id bigint, path string")
+        text = self.spark.read.option("basePath", root).text(root)
+        return text.select(F.col("batch_id").cast("long"), F.col("value").alias("path")).where(F.col("path") != F.lit(""))
+
     @property
     def silver_changes(self) -> BatchFolderTable:
         return self._t("silver_changes", CHANGE_SCHEMA, "mb")
@@ -203,33 +218,36 @@ def bronze_batch_logic(
     on_step: StepHook | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """Validate and route one landing micro-batch: quarantine first, then bronze."""
+    from tierflow.operators.quality import reasons
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The files of one micro-batch are bounded by the per-trigger file cap:
-        # listing them is tiny, tells an empty batch apart, and their header
-        # lines are read directly rather than by a job.
         batch = batch.persist()
         try:
-            paths = [r["path"] for r in batch.select("path").distinct().collect()]
-            if not paths:
+            # One pass gives the batch's files (bounded by the per-trigger file
+            # cap) and how many of its rows break a row rule.
+            broken = reasons(suite) != F.lit("") if suite is not None else F.lit(False)
+            per_file = batch.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.count_if(broken).alias("bad")).collect()
+            if not per_file:
                 return
-            rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            paths = [r["path"] for r in per_file]
+            rows_bad = sum(r["bad"] for r in per_file)
+            rows_all = sum(r["n"] for r in per_file)
+            # Header lines are read directly rather than by a job.
             ok = all(header_matches(first_line(spark, p)) for p in paths) if table_level else True
-            _route(rows, ok, batch_id)
-            store.ingest_log.write(spark.createDataFrame([(p,) for p in paths], "path string"), batch_id)
+            good, bad = route_batches(batch.drop("path").withColumn("batch_id", F.lit(batch_id).cast("long")), suite, ok, run_time)
+            if not ok or rows_bad:
+                store.quarantine.write(bad.drop("batch_id") if "batch_id" in bad.columns else bad, batch_id)
+            if on_step:
+                on_step("quarantine_written", batch_id)
+            if ok and rows_bad < rows_all:
+                store.bronze.write(good.drop("batch_id"), batch_id)
+            if on_step:
+                on_step("bronze_written", batch_id)
+            store.log_files(batch_id, paths)
         finally:
             batch.unpersist()
 
-    def _route(rows: DataFrame, ok: bool, batch_id: int) -> None:
-        good, bad = route_batches(rows.drop("path"), suite, ok, run_time)
-        store.quarantine.write(bad.drop("batch_id") if "batch_id" in bad.columns else bad, batch_id)
-        if on_step:
-            on_step("quarantine_written", batch_id)
-        store.bronze.write(good.drop("batch_id"), batch_id)
-        if on_step:
-            on_step("bronze_written", batch_id)
-
     return process
 
 

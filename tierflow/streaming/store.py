@@ -43,6 +43,22 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(p)
 
 
+def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small UTF-8 file unless it already exists; returns whether it wrote.
+    The file is written under a hidden name and renamed into place."""
+    p, fs = _fs(spark, path)
+    if fs.exists(p):
+        return False
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return bool(fs.rename(tmp, p))
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is missing)."""
     p, fs = _fs(spark, path)
