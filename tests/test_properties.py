@@ -177,3 +177,34 @@ def test_score_quantiles_rank_bound(spark, sf01):
 
 def test_odd_tables_present(data_root):
     assert os.path.isdir(os.path.join(data_root, "odd"))
+
+
+def test_flair_model_learns_a_signal(spark):
+    from tierflow.plans.flair_model import holdout_accuracy, suggest_flairs
+
+    # made-up posts whose titles name their flair
+    words = {"Food": "laksa satay noodle", "Housing": "flat lease rent", "Jobs": "boss office salary"}
+    rows = []
+    for i in range(600):
+        flair = list(words)[i % 3]
+        w = words[flair].split()
+        rows.append((f"p{i}", f"{w[i % 3]} and {w[(i + 1) % 3]} today {i}", flair if i % 10 else None))
+    current = spark.createDataFrame(rows, "post_id string, title string, flair string")
+    title_acc, top_acc = holdout_accuracy(current.where("flair IS NOT NULL"))
+    assert title_acc > 0.9 and top_acc < 0.5
+    out = suggest_flairs(current).collect()
+    truth = {f"p{i}": list(words)[i % 3] for i in range(600)}
+    assert out and all(r["model"] == "title_tokens" for r in out)
+    assert sum(r["suggested_flair"] == truth[r["post_id"]] for r in out) / len(out) > 0.9
+
+
+def test_flair_suggestions_never_worse_than_most_common(spark, sf01):
+    from tierflow.operators.merge import current_from_changes
+    from tierflow.plans.flair_model import flair_from_title, holdout_accuracy
+
+    current = current_from_changes(read_table(spark, sf01, "state_changes")).where("post_id IS NOT NULL").select("post_id", "title", "flair")
+    title_acc, top_acc = holdout_accuracy(current.where("flair IS NOT NULL"))
+    out = flair_from_title(spark, sf01)
+    assert out.count() == current.where("flair IS NULL").count()
+    chosen = {r["model"] for r in out.select("model").distinct().collect()}
+    assert chosen == ({"title_tokens"} if title_acc > top_acc else {"most_common"})

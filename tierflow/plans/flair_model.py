@@ -12,6 +12,9 @@ so only (post, flair) pairs that share a token need to be formed - by joining
 the post's tokens to the (token, flair) counts. The per-flair constants are a
 small table with one row per flair. Posts whose tokens were never seen with
 any flair get the flair with the best constant part for their length.
+
+The model is only used when it beats suggesting the most common flair on
+held-out flaired posts; titles that carry no signal fall back to that rule.
 """
 
 from __future__ import annotations
@@ -82,12 +85,57 @@ def suggest(unflaired: DataFrame, counts: DataFrame, flairs: DataFrame) -> DataF
     return unflaired.select(KEY, "title").join(best.unionByName(prior_only), KEY)
 
 
+def holdout_split(flaired: DataFrame, share: float = 0.2) -> tuple[DataFrame, DataFrame]:
+    """(training, held-out) posts, split by a hash of the post id."""
+    held = (F.abs(F.xxhash64(KEY)) % F.lit(1000)) < F.lit(int(share * 1000))
+    return flaired.where(~held), flaired.where(held)
+
+
+def most_common_flair(flaired: DataFrame) -> tuple[str | None, float]:
+    """The most frequent flair (ties to the smallest) and its log share."""
+    top = flaired.groupBy("flair").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "flair").first()
+    if top is None:
+        return None, 0.0
+    import math
+
+    return top["flair"], math.log(top["n"] / max(flaired.count(), 1))
+
+
+def holdout_accuracy(flaired: DataFrame, share: float = 0.2) -> tuple[float, float]:
+    """Held-out accuracy of the title model and of the most-common-flair rule."""
+    training, held = holdout_split(flaired, share)
+    top, _ = most_common_flair(training)
+    row = held.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("flair") == F.lit(top)).alias("top_hits")).first()
+    n = row["n"]
+    if n == 0:
+        return 0.0, 0.0
+    counts, flairs = train(training)
+    predicted = suggest(held.drop("flair"), counts, flairs).join(held.select(KEY, F.col("flair").alias("_truth")), KEY)
+    title_hits = predicted.agg(F.count_if(F.col("suggested_flair") == F.col("_truth"))).first()[0]
+    return title_hits / n, row["top_hits"] / n
+
+
+def suggest_flairs(current: DataFrame, share: float = 0.2) -> DataFrame:
+    """Suggestions for the posts of ``current`` without a flair, from the ones
+    with a flair: the title model when it beats the most-common-flair rule on
+    held-out posts, else that rule. ``model`` says which one answered."""
+    flaired = current.where(F.col("flair").isNotNull())
+    unflaired = current.where(F.col("flair").isNull())
+    title_acc, top_acc = holdout_accuracy(flaired, share)
+    if title_acc > top_acc:
+        counts, flairs = train(flaired)
+        return suggest(unflaired, counts.checkpoint(eager=True), flairs).withColumn("model", F.lit("title_tokens"))
+    top, log_share = most_common_flair(flaired)
+    return unflaired.select(
+        KEY, "title", F.lit(top).cast("string").alias("suggested_flair"), F.lit(log_share).alias("score"),
+        F.lit(0).cast("long").alias("evidence_tokens"), F.lit("most_common").alias("model"),
+    )
+
+
 def flair_from_title(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flair suggestions for current posts without a flair."""
     checkpoint_root(spark)
-    # Training and scoring both read the current posts: materialise them once.
+    # Training, validation and scoring all read the current posts: materialise them once.
     current = current_from_changes(read_table(spark, base_dir, "state_changes").select(*CHANGE_COLUMNS)).where(F.col(KEY).isNotNull())
     current = current.select(KEY, "title", "flair").checkpoint(eager=True)
-    counts, flairs = train(current.where(F.col("flair").isNotNull()))
-    counts = counts.checkpoint(eager=True)
-    return suggest(current.where(F.col("flair").isNull()), counts, flairs)
+    return suggest_flairs(current)
