@@ -200,11 +200,12 @@ def test_flair_model_learns_a_signal(spark):
 
 def test_flair_suggestions_never_worse_than_most_common(spark, sf01):
     from tierflow.operators.merge import current_from_changes
-    from tierflow.plans.flair_model import flair_from_title, holdout_accuracy
+    from tierflow.plans.flair_model import holdout_accuracy, suggest_flairs
 
     current = current_from_changes(read_table(spark, sf01, "state_changes")).where("post_id IS NOT NULL").select("post_id", "title", "flair")
+    current = current.checkpoint()
     title_acc, top_acc = holdout_accuracy(current.where("flair IS NOT NULL"))
-    out = flair_from_title(spark, sf01)
+    out = suggest_flairs(current)
     assert out.count() == current.where("flair IS NULL").count()
     chosen = {r["model"] for r in out.select("model").distinct().collect()}
     assert chosen == ({"title_tokens"} if title_acc > top_acc else {"most_common"})

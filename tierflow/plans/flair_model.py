@@ -39,9 +39,11 @@ def title_tokens(posts: DataFrame) -> DataFrame:
 
 
 def train(flaired: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(token counts per flair, one row per flair with its constants)."""
+    """(token counts per flair, one row per flair with its constants), both
+    checkpointed: scoring reads them several times."""
+    checkpoint_root(flaired.sparkSession)
     toks = title_tokens(flaired).join(flaired.select(KEY, "flair"), KEY)
-    counts = toks.groupBy("token", "flair").agg(F.count(F.lit(1)).alias("c"))
+    counts = toks.groupBy("token", "flair").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
     vocab = counts.select("token").distinct().count()
     docs = flaired.groupBy("flair").agg(F.count(F.lit(1)).alias("docs"))
     total_docs = flaired.count()
@@ -51,7 +53,7 @@ def train(flaired: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.log(F.col("docs")) - F.log(F.lit(float(total_docs)))).alias("log_prior"),
         F.log(F.coalesce(F.col("tokens"), F.lit(0)) + F.lit(float(vocab))).alias("log_denominator"),
     )
-    return counts, flairs
+    return counts, flairs.checkpoint(eager=True)
 
 
 def suggest(unflaired: DataFrame, counts: DataFrame, flairs: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def suggest_flairs(current: DataFrame, share: float = 0.2) -> DataFrame:
     title_acc, top_acc = holdout_accuracy(flaired, share)
     if title_acc > top_acc:
         counts, flairs = train(flaired)
-        return suggest(unflaired, counts.checkpoint(eager=True), flairs).withColumn("model", F.lit("title_tokens"))
+        return suggest(unflaired, counts, flairs).withColumn("model", F.lit("title_tokens"))
     top, log_share = most_common_flair(flaired)
     return unflaired.select(
         KEY, "title", F.lit(top).cast("string").alias("suggested_flair"), F.lit(log_share).alias("score"),
