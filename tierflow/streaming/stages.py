@@ -190,6 +190,39 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     )
 
 
+def landing_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """The snapshot files under ``landing_dir`` as a stream of file entries
+    (``path``, ``modificationTime``, ``length``), oldest first, at most
+    ``files_per_trigger`` per micro-batch. File contents are not read here, and
+    files without data rows are listed like any other."""
+    ensure_folder(spark, landing_dir)
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", "36500d")
+        .load(landing_dir)
+        .select("path", "modificationTime", "length")
+    )
+
+
+def read_snapshot_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Rows of the given headed CSV snapshots under the declared landing schema,
+    with each row's ``path`` (same reading rules as ``landing_stream``)."""
+    return (
+        spark.read.schema(LANDING_SCHEMA)
+        .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("encoding", "UTF-8")
+        .option("nullValue", NO_TEXT)
+        .csv(paths)
+        .select(*LANDING_COLUMNS, F.col("_metadata.file_path").alias("path"))
+    )
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a file, read through the Hadoop filesystem (no job)."""
     jvm = spark.sparkContext._jvm
@@ -220,23 +253,22 @@ def bronze_batch_logic(
     """Validate and route one landing micro-batch: quarantine first, then bronze."""
     from tierflow.operators.quality import reasons
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
+    def process(files: DataFrame, batch_id: int) -> None:
+        spark = files.sparkSession
+        # The micro-batch is a list of at most the per-trigger cap of files.
+        paths = [r["path"] for r in files.select("path").collect()]
+        if not paths:
+            return
+        batch = read_snapshot_files(spark, paths).persist()
         try:
-            # One pass gives the batch's files (bounded by the per-trigger file
-            # cap) and how many of its rows break a row rule.
+            # One pass over the rows counts those breaking a row rule; header
+            # lines are read directly, for every file, rows or not.
             broken = reasons(suite) != F.lit("") if suite is not None else F.lit(False)
-            per_file = batch.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.count_if(broken).alias("bad")).collect()
-            if not per_file:
-                return
-            paths = [r["path"] for r in per_file]
-            rows_bad = sum(r["bad"] for r in per_file)
-            rows_all = sum(r["n"] for r in per_file)
-            # Header lines are read directly rather than by a job.
+            row = batch.agg(F.count(F.lit(1)).alias("n"), F.count_if(broken).alias("bad")).first()
+            rows_all, rows_bad = row["n"], row["bad"]
             ok = all(header_matches(first_line(spark, p)) for p in paths) if table_level else True
             good, bad = route_batches(batch.drop("path").withColumn("batch_id", F.lit(batch_id).cast("long")), suite, ok, run_time)
-            if not ok or rows_bad:
+            if rows_all and (not ok or rows_bad):
                 store.quarantine.write(bad.drop("batch_id") if "batch_id" in bad.columns else bad, batch_id)
             if on_step:
                 on_step("quarantine_written", batch_id)
@@ -263,7 +295,7 @@ def run_bronze(
     on_step: StepHook | None = None,
 ):
     """Start (and with ``available_now`` drain) the bronze stage."""
-    source = landing_stream(spark, landing_dir, files_per_trigger)
+    source = landing_file_stream(spark, landing_dir, files_per_trigger)
     logic = bronze_batch_logic(store, suite, run_time, on_step=on_step)
     return start_stage(source, logic, "bronze", store.checkpoint("bronze"), trigger, interval, skip_empty=False)
 
