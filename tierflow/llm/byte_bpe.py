@@ -129,8 +129,10 @@ class Vocabulary:
         self.after_space = _Pieces(self)
         self._prepared = True
 
-    def _merge(self, word: bytes) -> list[int]:
+    def merge(self, word: bytes) -> list[int]:
         """Ids of a pre-token that is no token itself."""
+        if not self._prepared:
+            self._prepare()
         ids = [self.byte_ids[b] for b in word]
         end, joined = len(ids), self.joined.get
         following, previous = list(range(1, end + 1)), list(range(-1, end - 1))
@@ -161,7 +163,7 @@ class Vocabulary:
             if self.tokens[found] == word:
                 ids.append(found)
             else:
-                ids.extend(self._merge(word))
+                ids.extend(self.merge(word))
         return ids.tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:

@@ -17,7 +17,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -93,6 +93,19 @@ def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     return chained.where(F.bit_count("bits") <= max_distance).select("src", "dst").distinct()
 
 
+def _classes(rows: DataFrame, max_distance: int) -> DataFrame:
+    """For ``rows`` of id and fingerprint: each fingerprint once, with ``component_id``, the
+    smallest id of all rows linked to it, and ``least``, the smallest fingerprint among those with that id."""
+    prints = written(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
+    roots = component_roots(close_fingerprints(prints, max_distance), "simhash")
+    linked = written(prints.join(roots, F.col("fingerprint") == F.col("node")).select("fingerprint", "root", "least"), "linked-fingerprints")
+    # NULL ids come last: another id is the component's wherever there is one.
+    first = F.min(F.struct(F.col("least").isNull().alias("none"), "least", "fingerprint")).alias("first")
+    merged = linked.join(linked.groupBy("root").agg(first), "root").select("fingerprint", F.col("first.least").alias("component_id"), F.col("first.fingerprint").alias("kept_print"))
+    single = prints.join(roots, F.col("fingerprint") == F.col("node"), "left_anti")
+    return written(merged.unionByName(single.select("fingerprint", F.col("least").alias("component_id"), F.col("fingerprint").alias("kept_print"))), "fingerprint-classes")
+
+
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked by at most ``max_distance`` bits.
 
@@ -105,18 +118,24 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     table gives an empty result; other columns are ignored.
     """
     rows = written(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints")
-    prints = written(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
-    roots = component_roots(close_fingerprints(prints, max_distance), "simhash")
-    linked = written(prints.join(roots, F.col("fingerprint") == F.col("node")).select("fingerprint", "root", "least"), "linked-fingerprints")
-    leasts = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    merged = linked.join(leasts, "root").select("fingerprint", "component_id")
-    single = prints.join(roots, F.col("fingerprint") == F.col("node"), "left_anti").select("fingerprint", F.col("least").alias("component_id"))
-    classes = written(merged.unionByName(single), "fingerprint-classes")
-    return rows.join(classes, "fingerprint").select(
+    return rows.join(_classes(rows, max_distance), "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """The documents, with one row kept of each group that ``simhash_groups`` finds: a row with
+    the group's smallest id. All columns are kept. Of rows that share that id and the
+    fingerprint, which are repeats, the one with the first text in sorted order stays."""
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint"))
+    narrow = written(packed.select(F.col("row")[id_col].alias("id"), "fingerprint"), "fingerprints")
+    classes = _classes(narrow, max_distance).where("kept_print = fingerprint").select("fingerprint", "component_id")
+    # Few rows per fingerprint have its smallest id, so the rest of a large group goes before the sort.
+    found = packed.join(classes, "fingerprint").where(F.col("row")[id_col].eqNullSafe(F.col("component_id")))
+    place = F.row_number().over(Window.partitionBy("fingerprint").orderBy(F.col("row")[text_col]))
+    return found.withColumn("place", place).where("place = 1").select("row.*")
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its fingerprint and near-duplicate group: three-word
     shingles, linked at three or fewer differing bits."""
