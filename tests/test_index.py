@@ -1,33 +1,48 @@
 """Distributed numbering and running totals equal their one-partition versions."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tierflow.functions.casts import epoch_to_utc_text
 from tierflow.operators.dedup import newest_per_key
-from tierflow.operators.index import broadcast_if_small, dense_index, running_total
+from tierflow.operators.index import dense_index, running_total
+from tierflow.plans.flair_model import suggest, train
 from tierflow.sources.landing import header_check, plan_micro_batches
 from tierflow.sources.tables import read_table
 
 
-def test_dense_index_is_row_number(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"), F.col("id"))
-    got = dense_index(df, ["k", "id"], num_partitions=7).select("k", "id", "row_index")
+@pytest.mark.parametrize("parts", [4, 8, 200])
+def test_dense_index_is_row_number(spark, parts):
+    # Columns outside the order and enough rows for range bounds to be sampled.
+    df = spark.range(0, 100_000).select((F.col("id") * 7919 % 50_021).alias("k"), "id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    got = dense_index(df, ["k", "id"], num_partitions=parts)
     want = df.withColumn("row_index", F.row_number().over(Window.orderBy("k", "id")) - 1)
-    assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == 5000
+    assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == 100_000
 
 
-def test_running_total_matches_window(spark):
-    df = spark.range(0, 3000).select(F.col("id").alias("b"), (F.col("id") % 13).alias("v"))
-    got = running_total(df, ["b"], "v", num_partitions=5)
+@pytest.mark.parametrize("parts", [4, 8, 200])
+def test_running_total_matches_window(spark, parts):
+    df = spark.range(0, 100_000).select(F.col("id").alias("b"), (F.col("id") % 13).alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    got = running_total(df, ["b"], "v", num_partitions=parts)
     want = df.withColumn("running_total", F.sum("v").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
-def test_broadcast_only_when_bounded(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    assert "broadcast" in broadcast_if_small(small, 50)._jdf.queryExecution().logical().toString().lower()
-    assert broadcast_if_small(big, 50) is big
+def test_flair_without_a_shared_word_can_win(spark):
+    # Made-up posts: one flair has a single short title, the other thousands of different words.
+    wide = [(f"a{i}", " ".join(f"w{i}x{j}" for j in range(40)), "wide") for i in range(50)]
+    flaired = spark.createDataFrame([*wide, ("b", "z", "short"), ("c", "z", "short")], "post_id string, title string, flair string")
+    posts = spark.createDataFrame([("p", "w0x0 and nine more words that no flair has ever seen")], "post_id string, title string")
+    assert [r["suggested_flair"] for r in suggest(posts, *train(flaired)).collect()] == ["short"]
+
+
+def test_utc_text_in_hours_that_summer_time_skips(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert spark.range(1).select(epoch_to_utc_text(F.lit(1772937000.0))).first()[0] == "2026-03-08 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_newest_per_key_hot_key(spark):

@@ -6,6 +6,7 @@ never raise under ANSI mode, and do not depend on the session time zone.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -80,10 +81,17 @@ def epoch_to_utc_text(c: Column | str, pattern: str = DATETIME_PATTERN) -> Colum
     return utc_format(F.timestamp_seconds(secs), pattern)
 
 
+_TEXT_PLACES = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}
+
+
 def utc_format(ts: Column, pattern: str) -> Column:
-    """Format an instant as text in UTC, whatever the session time zone."""
-    # Shift the instant by the session zone's offset so rendering shows UTC.
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+    """Format an instant as text in UTC, whatever the session time zone. ``pattern`` may
+    hold yyyy, MM, dd, HH, mm and ss; everything else stands for itself."""
+    # A timestamp without zone has no hours that summer time skips or repeats.
+    since_epoch = F.make_dt_interval(secs=(F.unix_micros(ts) / F.lit(1_000_000)).cast("decimal(18,6)"))
+    text = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch).cast("string")
+    pieces = re.split("(" + "|".join(_TEXT_PLACES) + ")", pattern)
+    return F.concat(*(F.substring(text, *_TEXT_PLACES[p]) if p in _TEXT_PLACES else F.lit(p) for p in pieces if p))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -1,9 +1,13 @@
-"""Distributed row numbering and size-checked broadcast.
+"""Distributed row numbering and running totals.
 
 ``dense_index`` numbers rows 0..n-1 in a global order without moving all rows
 into one task: rows are range-partitioned on the order, sorted within each
 partition, and each partition's count gives the offset of its first row. Only
 the per-partition counts (one row per partition) are combined in one place.
+
+The partitioned rows are written once before they are counted. Counting and
+numbering would otherwise each sample their own range bounds, and the offsets of
+one wouldn't fit the rows of the other.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierflow.session import written
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition record number in the low 33 bits
 
 
@@ -32,10 +38,9 @@ def dense_index(
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = (
-        ranged.withColumn("_mono", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mono", _LOCAL_BITS))
-        .withColumn("_local", F.col("_mono").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    placed = written(ranged.withColumn("_mono", F.monotonically_increasing_id()), "row-index")
+    tagged = placed.withColumn("_part", F.shiftright("_mono", _LOCAL_BITS)).withColumn(
+        "_local", F.col("_mono").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,17 +53,6 @@ def dense_index(
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after proving ``df`` has at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows. Larger inputs are returned
-    unhinted, so the planner keeps a shuffle join for them.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def running_total(
     df: DataFrame,
     order_by: Sequence[Column | str],
@@ -73,7 +67,7 @@ def running_total(
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = written(df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()), "running-total")
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum(value).over(within))
     totals = ranged.groupBy("_part").agg(F.sum(value).alias("_t"))

@@ -35,7 +35,8 @@ from tierflow.sources.tables import read_table
 BRONZE_TABLE = "posts_bronze"
 QUARANTINE_TABLE = "data_quality_quarantine"
 
-# The clock used when a job is not given one: a fixed instant keeps outputs repeatable.
+# The clock of jobs over finished tables when none is given: a fixed instant keeps their
+# outputs repeatable. The running stages use the current time.
 DEFAULT_RUN_TIME = datetime(2026, 3, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 

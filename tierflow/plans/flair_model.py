@@ -8,10 +8,11 @@ vocabulary of V tokens, the log score is
     log P(f) + sum_i log((c(ti, f) + 1) / (T_f + V))
   = log P(f) - n log(T_f + V) + sum over tokens seen with f of log(c(ti, f) + 1)
 
-so only (post, flair) pairs that share a token need to be formed - by joining
-the post's tokens to the (token, flair) counts. The per-flair constants are a
-small table with one row per flair. Posts whose tokens were never seen with
-any flair get the flair with the best constant part for their length.
+The last sum needs only the (post, flair) pairs that share a token, formed by
+joining the post's tokens to the (token, flair) counts. A flair that shares none
+has the first two terms alone, and can still win if it has few tokens. The best of
+those depends only on n, so it is found once for each title length and competes with
+the post's flairs that share a token.
 
 The model is only used when it beats suggesting the most common flair on
 held-out flaired posts; titles that carry no signal fall back to that rule.
@@ -22,14 +23,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.operators.index import broadcast_if_small
 from tierflow.operators.merge import current_from_changes
 from tierflow.schemas import CHANGE_COLUMNS, KEY
 from tierflow.session import checkpoint_root
 from tierflow.sources.tables import read_table
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
-FLAIR_TABLE_BROADCAST_ROWS = 100_000
 
 
 def title_tokens(posts: DataFrame) -> DataFrame:
@@ -60,31 +59,23 @@ def suggest(unflaired: DataFrame, counts: DataFrame, flairs: DataFrame) -> DataF
     """Best flair per post: ``post_id, title, suggested_flair, score, evidence_tokens``."""
     toks = title_tokens(unflaired)
     lengths = toks.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
-    small_flairs = broadcast_if_small(flairs, FLAIR_TABLE_BROADCAST_ROWS)
     evidence = toks.join(counts, "token").groupBy(KEY, "flair").agg(
         F.sum(F.log(F.col("c") + F.lit(1.0))).alias("bonus"), F.count(F.lit(1)).alias("evidence_tokens")
     )
-    scored = evidence.join(lengths, KEY).join(small_flairs, "flair").select(
+    scored = evidence.join(lengths, KEY).join(flairs, "flair").select(
         KEY, "flair", "evidence_tokens",
         (F.col("log_prior") - F.col("n") * F.col("log_denominator") + F.col("bonus")).alias("score"),
     )
-    best = scored.groupBy(KEY).agg(F.max(F.struct("score", "flair", "evidence_tokens")).alias("b")).select(
-        KEY, F.col("b.flair").alias("suggested_flair"), F.col("b.score").alias("score"), F.col("b.evidence_tokens").alias("evidence_tokens")
+    longest = lengths.agg(F.max("n")).first()[0] or 0
+    constants = flairs.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(longest)))).groupBy("n").agg(
+        F.max(F.struct((F.col("log_prior") - F.col("n") * F.col("log_denominator")).alias("score"), "flair", F.lit(0).cast("long").alias("evidence_tokens"))).alias("b")
     )
-    # Posts with no known token: the flair whose constant part is best for their length.
-    rest = unflaired.select(KEY).join(best.select(KEY), KEY, "left_anti").join(lengths, KEY, "left").na.fill(0, ["n"])
-    if flairs.limit(FLAIR_TABLE_BROADCAST_ROWS + 1).count() > FLAIR_TABLE_BROADCAST_ROWS:
-        raise ValueError("too many distinct flairs to score posts without known tokens")
-    # The flair constants are few (checked above): score every flair inline.
-    consts = F.array(*[
-        F.struct(F.lit(r["log_prior"]).alias("p"), F.lit(r["log_denominator"]).alias("d"), F.lit(r["flair"]).alias("f"))
-        for r in flairs.collect()
-    ])
-    scored_all = F.transform(consts, lambda x: F.struct((x["p"] - F.col("n") * x["d"]).alias("score"), x["f"].alias("flair")))
-    prior_only = rest.select(KEY, F.array_max(scored_all).alias("b")).select(
-        KEY, F.col("b.flair").alias("suggested_flair"), F.col("b.score").alias("score"), F.lit(0).cast("long").alias("evidence_tokens")
+    posts = unflaired.select(KEY).join(lengths, KEY, "left").na.fill(0, ["n"])
+    with_evidence = scored.select(KEY, F.struct("score", "flair", "evidence_tokens").alias("b"))
+    best = with_evidence.unionByName(posts.join(constants, "n").select(KEY, "b")).groupBy(KEY).agg(F.max("b").alias("b")).select(
+        KEY, F.col("b.flair").alias("suggested_flair"), F.col("b.score").alias("score"), F.col("b.evidence_tokens").alias("evidence_tokens")
     )
-    return unflaired.select(KEY, "title").join(best.unionByName(prior_only), KEY)
+    return unflaired.select(KEY, "title").join(best, KEY)
 
 
 def holdout_split(flaired: DataFrame, share: float = 0.2) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.classify import classify_format
-from tierflow.operators.index import broadcast_if_small
 from tierflow.operators.merge import current_from_changes, latest_change_per_key, state_as_of
 from tierflow.operators.star import (
     dimension_key_rows,
@@ -20,8 +19,6 @@ from tierflow.schemas import CHANGE_COLUMNS, KEY
 from tierflow.sources.tables import read_table
 
 # Ranks are looked up from a table with one row per distinct count value; it is
-# broadcast only when at most this many rows, otherwise joined by shuffle.
-RANK_TABLE_BROADCAST_ROWS = 200_000
 
 
 def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,7 +156,7 @@ def dense_rank_desc(df: DataFrame, value: str, rank_name: str = "rank") -> DataF
     rows: the distinct values are ranked (a small table) and joined back."""
     values = df.select(value).distinct()
     ranked = values.withColumn(rank_name, F.dense_rank().over(Window.orderBy(F.col(value).desc())).cast("int"))
-    return df.join(broadcast_if_small(ranked, RANK_TABLE_BROADCAST_ROWS), value)
+    return df.join(ranked, value)
 
 
 def domain_share(spark: SparkSession, base_dir: str) -> DataFrame:

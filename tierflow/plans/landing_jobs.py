@@ -58,7 +58,7 @@ def header_column_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def audit_stamp(spark: SparkSession, base_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Landing rows stamped with one load time per batch (run time + batch seconds)."""
     rows = read_landing(spark, base_dir)
-    stamp = F.timestamp_seconds(F.unix_seconds(run_time_col(run_time)) + F.col("batch_id"))
+    stamp = F.timestamp_micros(F.unix_micros(run_time_col(run_time)) + F.col("batch_id") * 1_000_000)
     return rows.withColumn("load_time", stamp).select(*LANDING_COLUMNS, "load_time", "batch_id")
 
 

@@ -2,17 +2,18 @@
 where jobs keep tables, stream checkpoints and lineage cuts.
 
 On a cluster the work folder is the one named by ``spark.checkpoint.dir``
-(shared storage every executor sees). Only when that setting is absent, as in
-a local test run, is a fresh private folder under the system temp directory
-made and registered.
+(shared storage every executor sees). Only when that setting is absent in a
+local session is a fresh private folder under the system temp directory made and
+registered.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -34,9 +35,12 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh temp folder if unset."""
+    """The session's shared checkpoint folder. If unset, a local session gets a fresh temp
+    folder; on a cluster, whose executors couldn't read it, that is an error."""
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="run-")
         spark.conf.set(CHECKPOINT_DIR_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
@@ -48,3 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the session's shared work folder and read back.
+
+    Later jobs read the files instead of repeating the work, also after an
+    executor is lost, and equal values stay equal however often they are read.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

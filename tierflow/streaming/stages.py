@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -296,7 +296,7 @@ def run_bronze(
 ):
     """Start (and with ``available_now`` drain) the bronze stage."""
     source = landing_file_stream(spark, landing_dir, files_per_trigger)
-    logic = bronze_batch_logic(store, suite, run_time, on_step=on_step)
+    logic = bronze_batch_logic(store, suite, run_time or datetime.now(timezone.utc), on_step=on_step)
     return start_stage(source, logic, "bronze", store.checkpoint("bronze"), trigger, interval, skip_empty=False)
 
 
@@ -346,7 +346,7 @@ def run_silver(
     """Start (and with ``available_now`` drain) the silver stage over bronze,
     compacting its state every ``snapshot_every`` micro-batches."""
     source = store.bronze.stream(starting_batch=starting_version)
-    logic = silver_batch_logic(store, run_time, snapshot_every)
+    logic = silver_batch_logic(store, run_time or datetime.now(timezone.utc), snapshot_every)
     return start_stage(source, logic, "silver", store.checkpoint("silver"), trigger, interval)
 
 

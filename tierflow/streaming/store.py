@@ -19,10 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierflow.operators.index import broadcast_if_small
 
-# Committed batch ids are broadcast for the anti join up to this many.
-COMMITTED_IDS_BROADCAST_ROWS = 1_000_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -110,7 +107,7 @@ class BatchFolderTable:
         done = self.committed_ids()
         if done:
             ids = self.spark.createDataFrame([(i,) for i in done], f"{self.batch_col} long")
-            df = df.join(broadcast_if_small(ids, COMMITTED_IDS_BROADCAST_ROWS), self.batch_col, "left_anti")
+            df = df.join(ids, self.batch_col, "left_anti")
         self._write_new(df)
 
     def full_schema(self) -> T.StructType:
