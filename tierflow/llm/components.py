@@ -1,22 +1,11 @@
-"""Steps that several operators share: lineage cuts and connected components."""
+"""Connected components of a graph of links."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.session import new_work_dir
-
-
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the session's shared work folder and read back.
-
-    Later jobs read the files instead of repeating the work, also after an
-    executor is lost, and equal values stay equal however often they are read.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from tierflow.session import written
 
 
 def component_roots(links: DataFrame, label: str) -> DataFrame:

@@ -23,8 +23,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.shared import component_roots, written
+from tierflow.llm.components import component_roots
 from tierflow.llm.vectors import finite_vectors, matrix
+from tierflow.session import written
 from tierflow.sources.tables import read_table
 
 WINDOW = 128

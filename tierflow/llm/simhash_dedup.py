@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tierflow.llm.shared import component_roots, written
+from tierflow.llm.components import component_roots
+from tierflow.session import written
 from tierflow.sources.tables import read_table
 
 SEGMENTS = 4
