@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tierflow.plans.bronze import bronze_from_tables
+from tierflow.plans.bronze import DEFAULT_RUN_TIME, bronze_from_tables
 from tierflow.plans.silver import replay_silver, silver_final
 from tierflow.schemas import SILVER_COLUMNS
 from tierflow.streaming.stages import Store, run_gold, run_silver
@@ -21,7 +21,7 @@ def test_silver_stage_in_pieces(spark, sf01, tmp_path, snapshot_every):
     for part in range(4):
         chunk = batches[part * len(batches) // 4:(part + 1) * len(batches) // 4]
         store.bronze.write_batches(bronze.where(F.col("batch_id").isin(chunk)))
-        run_silver(spark, store, snapshot_every=snapshot_every)
+        run_silver(spark, store, DEFAULT_RUN_TIME, snapshot_every=snapshot_every)
     got = store.silver_current().select(*SILVER_COLUMNS)
     want = silver_final(replay_silver(bronze))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
