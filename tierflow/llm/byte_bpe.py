@@ -33,7 +33,7 @@ _LOW = (1 << 64) - 1
 _MIX = 0x9E3779B97F4A7C15  # odd, so that multiplying mixes a hash without losing any of it
 _ID_BITS = 20
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED = 500_000  # space-delimited pieces in each of a Python worker's two generations
+REMEMBERED = 100_000  # space-delimited pieces in each of a Python worker's two generations
 
 
 def _slot(key_hash: int, displacement: int, slots: int) -> int:

@@ -21,7 +21,7 @@ from xxhash import xxh32_intdigest
 from tierflow.sources.tables import read_table
 
 FEATURES = 1 << 18
-SAMPLE = 20_000  # graded documents that the model is fitted on, at most
+SAMPLE = 10_000  # graded documents that the model is fitted on, at most
 STEPS = 200
 _MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 _TO_WORDS = bytes(32 if b in _MARKS else b for b in range(256))
