@@ -75,7 +75,7 @@ class PerfectHash:
         """Number of the only key that can equal ``key``."""
         h = xxh3_64_intdigest(key)
         d = self.displacement[h % len(self.displacement)]
-        return self.key_at[-d - 1 if d < 0 else (((h ^ d) * _MIX & _LOW) >> 20) % len(self.key_at)]
+        return self.key_at[-d - 1 if d < 0 else _slot(h, d, len(self.key_at))]
 
 
 class _Pieces(dict):
@@ -91,7 +91,11 @@ class _Pieces(dict):
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
-        ids = self.older.get(piece) or self.vocabulary.ids_of(" " + piece)
+        ids = self.older.get(piece)
+        if ids is None:
+            word, *others = _SPLIT.findall(" " + piece)
+            # A word with marks or a line's end behind it is mostly known without them.
+            ids = (self[word[1:]] if others else self.vocabulary.word_ids(word)) + b"".join(map(self.vocabulary.word_ids, others))
         if len(piece) < 64:
             self[piece] = ids
         return ids
@@ -133,38 +137,45 @@ class Vocabulary:
         """Ids of a pre-token that is no token itself."""
         if not self._prepared:
             self._prepare()
-        ids = [self.byte_ids[b] for b in word]
+        ids = list(map(self.byte_ids.__getitem__, word))
         end, joined = len(ids), self.joined.get
         following, previous = list(range(1, end + 1)), list(range(-1, end - 1))
-        # Rank and place of each pair that can be joined, packed so that they sort by rank, then place.
-        heap = [rank << 32 | i for i, rank in enumerate(map(joined, [a << _ID_BITS | b for a, b in zip(ids, ids[1:])])) if rank is not None]
+        # What each place and the one after it join to: rank and place in one number, so that
+        # the heap sorts by rank, then place. An entry that no longer stands here is outdated.
+        pairs = [-1 if (rank := joined(a << _ID_BITS | b)) is None else rank << 32 | i for i, (a, b) in enumerate(zip(ids, ids[1:]))]
+        pairs.append(-1)
+        heap = [pair for pair in pairs if pair >= 0]
         heapify(heap)
         while heap:
-            i = heappop(heap)
-            rank, i = i >> 32, i & 0xFFFFFFFF
+            pair = heappop(heap)
+            i = pair & 0xFFFFFFFF
+            if pairs[i] != pair:
+                continue
+            rank = pair >> 32
             j = following[i]
-            if j == end or ids[i] < 0 or joined(ids[i] << _ID_BITS | ids[j]) != rank:
-                continue  # one of the two has been merged meanwhile
-            ids[i], ids[j] = rank, -1
             k = following[i] = following[j]
+            ids[i], ids[j], pairs[i], pairs[j] = rank, -1, -1, -1
             if k < end:
                 previous[k] = i
                 if (after := joined(rank << _ID_BITS | ids[k])) is not None:
-                    heappush(heap, after << 32 | i)
-            if (h := previous[i]) >= 0 and (before := joined(ids[h] << _ID_BITS | rank)) is not None:
-                heappush(heap, before << 32 | h)
+                    pairs[i] = after = after << 32 | i
+                    heappush(heap, after)
+            if (h := previous[i]) >= 0:
+                if (before := joined(ids[h] << _ID_BITS | rank)) is not None:
+                    pairs[h] = before = before << 32 | h
+                    heappush(heap, before)
+                else:
+                    pairs[h] = -1
         return [i for i in ids if i >= 0]
 
+    def word_ids(self, match: str) -> bytes:
+        """Ids (as bytes of 32-bit numbers) of one pre-token."""
+        word = match.encode()
+        found = self.whole.find(word)
+        return array("i", [found] if self.tokens[found] == word else self.merge(word)).tobytes()
+
     def ids_of(self, text: str) -> bytes:
-        ids = array("i")
-        for match in _SPLIT.findall(text):
-            word = match.encode()
-            found = self.whole.find(word)
-            if self.tokens[found] == word:
-                ids.append(found)
-            else:
-                ids.extend(self.merge(word))
-        return ids.tobytes()
+        return b"".join(map(self.word_ids, _SPLIT.findall(text)))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; NULL counts as empty."""
