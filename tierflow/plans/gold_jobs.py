@@ -3,6 +3,8 @@ current state or as of a version, and reports on the fact table."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ from tierflow.operators.star import (
     fact_projection,
 )
 from tierflow.schemas import CHANGE_COLUMNS, KEY
+from tierflow.session import new_work_dir
 from tierflow.sources.tables import read_table
-
-# Ranks are looked up from a table with one row per distinct count value; it is
+from tierflow.streaming.commits import append_commits, commit_stream, fan_out_commits
 
 
 def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,14 +74,14 @@ def distinct_members_per_commit(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def foreach_batch_fanout_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per commit, rows each of the four gold targets receives from it."""
-    changes = _changes(spark, base_dir)
-    facts = latest_change_per_key(changes).groupBy(F.col("_commit_version").alias("commit_version")).agg(
-        F.count(F.lit(1)).alias("rows")
-    ).select("commit_version", F.lit("fact_posts").alias("target"), "rows")
-    dims = dimension_members_per_commit(changes).groupBy("commit_version", "dimension").agg(F.count(F.lit(1)).alias("rows"))
-    dims = dims.select("commit_version", F.concat(F.lit("dim_"), F.col("dimension"), F.lit("s")).alias("target"), "rows")
-    return facts.unionByName(dims).where(F.col("rows") > 0)
+    """Stream the change feed into the four gold targets, a folder per commit, and count
+    the rows that each target received from each commit."""
+    tables = fan_out_commits(commit_stream(spark, f"{base_dir}/state_changes.parquet"), new_work_dir(spark, "fan-out"))
+    counts = [
+        table.read().groupBy("commit_version").agg(F.count(F.lit(1)).alias("rows")).select("commit_version", F.lit(name).alias("target"), "rows")
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def latest_change_per_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,15 +179,16 @@ def score_quantiles_by_format(spark: SparkSession, base_dir: str, accuracy: int
     ).select("format", "posts", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"))
 
 
-
 def skip_empty_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per commit version from 0 to the highest: its change rows, and whether a
-    batch with that many rows is written (only non-empty ones are)."""
+    """Stream the change feed into a table with a folder per commit. Returned per commit
+    version from 0 to the highest: its change rows, and whether it has a folder."""
     changes = _changes(spark, base_dir)
     top = changes.agg(F.max("_commit_version")).first()[0]
     if top is None:
         return spark.createDataFrame([], "commit_version bigint, rows bigint, written boolean")
+    table = append_commits(commit_stream(spark, f"{base_dir}/state_changes.parquet"), new_work_dir(spark, "commits"))
+    folders = spark.createDataFrame([(i, True) for i in table.committed_ids()], "commit_version bigint, written boolean")
     versions = spark.range(0, int(top) + 1).select(F.col("id").alias("commit_version"))
     counts = changes.groupBy(F.col("_commit_version").alias("commit_version")).agg(F.count(F.lit(1)).alias("rows"))
-    out = versions.join(counts, "commit_version", "left").select("commit_version", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
-    return out.withColumn("written", F.col("rows") > F.lit(0))
+    found = versions.join(counts, "commit_version", "left").join(folders, "commit_version", "left")
+    return found.select("commit_version", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), F.coalesce("written", F.lit(False)).alias("written"))

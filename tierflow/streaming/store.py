@@ -81,7 +81,8 @@ class BatchFolderTable:
 
     def committed_ids(self) -> list[int]:
         prefix = f"{self.batch_col}="
-        return sorted(int(n[len(prefix):]) for n in child_names(self.spark, self.root) if n.startswith(prefix))
+        ids = (n[len(prefix):] for n in child_names(self.spark, self.root) if n.startswith(prefix))
+        return sorted(int(i) for i in ids if i != "__HIVE_DEFAULT_PARTITION__")  # rows without a batch id
 
     def _write_new(self, df: DataFrame) -> None:
         cols = [f.name for f in self.schema.fields]
@@ -103,12 +104,13 @@ class BatchFolderTable:
 
     def write_batches(self, df: DataFrame) -> None:
         """Write every batch of ``df`` (rows carry ``batch_col``) not yet
-        committed, in one job; committed batches are skipped."""
+        committed, in one job; committed batches are skipped. Rows are gathered by
+        batch first, so that small batches make one file each; large ones are split."""
         done = self.committed_ids()
         if done:
             ids = self.spark.createDataFrame([(i,) for i in done], f"{self.batch_col} long")
             df = df.join(ids, self.batch_col, "left_anti")
-        self._write_new(df)
+        self._write_new(df.hint("rebalance", self.batch_col))
 
     def full_schema(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField(self.batch_col, T.LongType(), True)])
