@@ -13,6 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -95,7 +96,7 @@ class _Pieces(dict):
         if ids is None:
             word, *others = _SPLIT.findall(" " + piece)
             # A word with marks or a line's end behind it is mostly known without them.
-            ids = (self[word[1:]] if others else self.vocabulary.word_ids(word)) + b"".join(map(self.vocabulary.word_ids, others))
+            ids = (self[word[1:]] if others else self.vocabulary.word_ids(word)) + b"".join(map(self.vocabulary.mark_ids, others))
         if len(piece) < 64:
             self[piece] = ids
         return ids
@@ -131,6 +132,7 @@ class Vocabulary:
             if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
         }
         self.after_space = _Pieces(self)
+        self.mark_ids = lru_cache(4096)(self.word_ids)  # for what follows a word: mostly marks
         self._prepared = True
 
     def merge(self, word: bytes) -> list[int]:
