@@ -105,7 +105,8 @@ class BatchFolderTable:
     def write_batches(self, df: DataFrame) -> None:
         """Write every batch of ``df`` (rows carry ``batch_col``) not yet
         committed, in one job; committed batches are skipped. Rows are gathered by
-        batch first, so that small batches make one file each; large ones are split."""
+        batch first, so that small batches make one file each; with adaptive
+        execution, which streams switch off, large ones are split."""
         done = self.committed_ids()
         if done:
             ids = self.spark.createDataFrame([(i,) for i in done], f"{self.batch_col} long")
