@@ -133,6 +133,16 @@ def test_mix_keeps_to_the_shares(spark, block):
     assert source_mixing.mix_sources(df.limit(0), shares).count() == 0
 
 
+def test_mix_damps_a_large_source_among_many_small_ones(spark):
+    df = spark.range(1200).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 400, "hot").otherwise(F.concat(F.lit("s"), F.col("id"))).alias("source"))
+    got = sorted(source_mixing.mix_sources(df, source_mixing.tempered_shares(df, "source")).collect(), key=lambda r: r["mix_position"])
+    assert [r["mix_position"] for r in got] == list(range(1200)) and sum(r["on_target"] for r in got) >= 800
+    seen = 0
+    for n, r in enumerate(got[:800], 1):
+        seen += r["source"] == "hot"
+        assert abs(seen - n * 20 / 820) < 1.5
+
+
 def test_licences_from_notices_and_folders(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c.txt", "no notice"), ("a/d.txt", "text\nLicensed under the Apache License, Version 2.0."),

@@ -1,138 +1,80 @@
-"""Mixing sources to target weights by proportionally fair scheduling.
-
-Documents of a source are dealt in blocks, one block per slot. A source with weight w
-gets its j-th block (from 0) no earlier than slot j / w and before slot
-(j + 1) / w; in every slot the released block with the earliest deadline is next. At any
-point of the mix each source is then less than one block away from its target share.
-
-With whole-number shares such a schedule repeats after as many slots as the shares
-add up to, so only one short period is planned. When a source has run out, the
-others go on with their shares among themselves: a new phase with a period of
-its own. Every document finds its place from its number within its source and
-these few periods; nothing is planned per document.
+"""Mixing sources to target weights by their documents' due times.
+
+Documents of a source are dealt in blocks. A source with weight w releases its j-th
+block (from 0) at time j / w, must have dealt it by (j + 1) / w, and deals it at a fixed point
+between the two; all blocks in the order of these times are the mix. At any time each source has
+thus dealt what its weight says to within one block, and when a source has run out, the
+others go on in the same proportion to each other.
+
+The point differs from source to source, spread evenly by the golden ratio: else all
+sources of like weight would deal at the same moment and crowd out the others. Times are
+columns, so neither the number of sources nor their weights are limited.
 """
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierflow.operators.index import dense_index
 from tierflow.session import written
 from tierflow.sources.tables import read_table
 
-OTHER = -1  # number of the group that holds all sources without a share of their own
+GOLDEN = (5**0.5 - 1) / 2
 NUMBERED_TOGETHER = 1000  # rows, on average, that one task sorts at once
 
 
-def fair_period(shares: dict[int, int]) -> list[int]:
-    """The order of sources within one period of sum(shares) slots."""
-    total = sum(shares.values())
-    releases = [(0, source) for source in sorted(shares)]
-    given = dict.fromkeys(shares, 0)
-    waiting: list[tuple[int, int]] = []
-    order = []
-    for slot in range(total):
-        while releases and releases[0][0] <= slot:
-            _, source = heappop(releases)
-            heappush(waiting, (-(-(given[source] + 1) * total // shares[source]), source))
-        _, source = heappop(waiting)
-        order.append(source)
-        given[source] += 1
-        if given[source] < shares[source]:
-            heappush(releases, (given[source] * total // shares[source], source))
-    return order
-
-
-def phases(shares: dict[int, int], rows: dict[int, int], block_rows: int) -> list[dict]:
-    """What each source needs to place its documents, one phase after another until all
-    sources have run out: ``first_block``, ``first_slot``, ``period``, ``slots`` (of the
-    source within the period) and ``missing`` (rows by which earlier last blocks fell short)."""
-    left = {s: -(-n // block_rows) for s, n in rows.items() if n > 0}
-    used = dict.fromkeys(left, 0)
-    plan, start, missing = [], 0, 0
-    while left:
-        order = fair_period({s: shares[s] for s in left})
-        slots = {s: [i for i, x in enumerate(order) if x == s] for s in left}
-        ends = {s: (n - 1) // shares[s] * len(order) + slots[s][(n - 1) % shares[s]] for s, n in left.items()}
-        over = min(ends, key=ends.get)
-        length = ends[over] + 1
-        for s in left:
-            plan.append({"group": s, "first_block": used[s], "first_slot": start, "period": len(order), "slots": slots[s], "missing": missing})
-            dealt = length // len(order) * shares[s] + sum(i < length % len(order) for i in slots[s])
-            used[s] += dealt
-            left[s] -= dealt
-        missing += -rows[over] % block_rows
-        start += length
-        del left[over]
-    return plan
-
-
-def tempered_shares(docs: DataFrame, source_col: str, exponent: float = 0.5, parts: int = 256) -> dict[str, int]:
-    """Whole-number shares in proportion to (documents of the source) ** exponent, together
-    about ``parts``. Sources that would get less than one part have no share of their own,
-    so there are never more than ``parts`` entries."""
-    sizes = docs.groupBy(source_col).agg(F.pow(F.count("*"), F.lit(exponent)).alias("size")).where(F.col(source_col).isNotNull())
-    total = sizes.agg(F.sum("size")).first()[0] or 1.0
-    return {r[0]: round(r[1] * parts / total) for r in sizes.where(F.col("size") * parts >= total).collect()}
+def tempered_shares(docs: DataFrame, source_col: str, exponent: float = 0.5) -> DataFrame:
+    """``name`` and ``weight`` of every source, NULL among them: (documents of the source) ** exponent."""
+    return docs.groupBy(F.col(source_col).alias("name")).agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
 def mix_sources(
-    docs: DataFrame, shares: dict[str, int], other_share: int = 1, source_col: str = "source", block_rows: int = 1,
+    docs: DataFrame, shares: dict[str, float] | DataFrame, other_share: float = 1, source_col: str = "source", block_rows: int = 1,
     position: str = "mix_position", on_target: str = "on_target",
 ) -> DataFrame:
     """All rows of ``docs`` with their place in a mix of the sources.
 
-    ``position`` numbers the rows from 0 without gaps; ordered by it, each source keeps to
-    its share (of all shares) to within one block of ``block_rows`` rows until the first source
-    has run out; ``on_target`` is true up to there. No row is dropped or repeated.
+    ``shares`` has a positive weight for each source, as a dict or as a DataFrame of names and weights;
+    each source that it doesn't name, NULL among them, has the weight ``other_share``.
 
-    Sources that ``shares`` doesn't name, NULL among them, share ``other_share``. Within a source
-    the order is a hashed one, the same in every run; rows that are equal in all columns are
+    ``position`` numbers the rows from 0 without gaps. Ordered by it, any two sources keep to the
+    proportion of their weights to within one block of ``block_rows`` rows each, as long as both last.
+    ``on_target`` is true until the first source has been due in full; up to there each source
+    also has its share of all rows. No row is dropped or repeated.
+
+    Within a source the order is a hashed one, the same in every run; rows that are equal in all columns are
     interchangeable. Columns that have the names of the two new ones are replaced.
     """
-    if any(n < 1 for n in [other_share, block_rows, *shares.values()]):
-        raise ValueError("shares and block_rows must be 1 or more")
-    spark = docs.sparkSession
+    if block_rows < 1 or min([other_share, *(shares.values() if isinstance(shares, dict) else [])]) <= 0:
+        raise ValueError("shares must be positive, and block_rows 1 or more")
+    if isinstance(shares, dict):
+        shares = docs.sparkSession.createDataFrame([(name, float(share)) for name, share in shares.items()], "name string, weight double")
     names = [c for c in docs.columns if c not in (position, on_target)]
-    numbers = {name: i for i, name in enumerate(sorted(shares))}
-    named = spark.createDataFrame(list(numbers.items()) or [("", OTHER)], "name string, number int")
-    # As many rows as there are shares, so small enough for every executor.
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"))
-    packed = packed.join(F.broadcast(named), F.col("row")[source_col] == F.col("name"), "left")
-    rows = packed.select("row", F.coalesce("number", F.lit(OTHER)).alias("group"), F.xxhash64(F.to_json("row") if _has_map(docs) else "row").alias("hash"))
+    rows = packed.select("row", F.col("row")[source_col].alias("source"), F.xxhash64(F.to_json("row") if _has_map(docs) else "row").alias("hash"))
 
     buckets = max(1, docs.count() // NUMBERED_TOGETHER)
     rows = rows.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
-    counts = written(rows.groupBy("group", "bucket").agg(F.count("*").alias("n")), "mix-counts")
-    sizes = {r["group"]: r["n"] for r in counts.groupBy("group").agg(F.sum("n").alias("n")).collect()}
-    before = F.sum("n").over(Window.partitionBy("group").orderBy("bucket")) - F.col("n")
-    offsets = written(counts.select("group", "bucket", before.alias("before")), "mix-offsets")
-
-    plan = phases({number: shares[name] for name, number in numbers.items()} | {OTHER: other_share}, sizes, block_rows)
-    per_group: dict[int, list[dict]] = {}
-    for phase in plan:
-        per_group.setdefault(phase.pop("group"), []).append(phase)
-    schedule = spark.createDataFrame(
-        list(per_group.items()),
-        "group int, phases array<struct<first_block long, first_slot long, period int, slots array<int>, missing long>>",
-    )
-    in_bucket = F.row_number().over(Window.partitionBy("group", "bucket").orderBy("hash")) - 1
-    number = F.col("before") + F.col("in_bucket")
-    placed = (
-        rows.join(offsets, ["group", "bucket"]).withColumn("in_bucket", in_bucket)
-        .join(F.broadcast(schedule), "group")
-        .withColumn("block", F.floor(number / block_rows))
-        .withColumn("offset", F.pmod(number, F.lit(block_rows)))
-        .withColumn("phase_number", F.size(F.filter("phases", lambda p: p["first_block"] <= F.col("block"))))
-        .withColumn("phase", F.element_at("phases", F.col("phase_number")))
+    counts = written(rows.groupBy("source", "bucket").agg(F.count("*").alias("n")), "mix-counts")
+    weighed = counts.groupBy("source").agg(F.sum("n").alias("n")).join(shares.toDF("name", "weight"), F.col("source").eqNullSafe(F.col("name")), "left")
+    weighed = weighed.select("source", "n", F.coalesce("weight", F.lit(other_share)).cast("double").alias("weight"))
+    sources = written(dense_index(weighed, [F.desc("weight"), F.col("source")], name="rank"), "mix-sources")
+    first_end = sources.agg(F.min(F.col("n") / block_rows / F.col("weight"))).first()[0]
+
+    before = F.sum("n").over(Window.partitionBy("source").orderBy("bucket")) - F.col("n")
+    offsets = counts.select("source", "bucket", before.alias("before")).alias("o").join(sources.alias("s"), F.col("o.source").eqNullSafe(F.col("s.source")))
+    offsets = written(offsets.select(F.col("o.source").alias("of"), F.col("bucket").alias("part"), "before", "rank", "weight"), "mix-offsets")
+    in_bucket = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("hash")) - 1
+    point = F.pmod(0.5 + F.col("rank") * GOLDEN, F.lit(1.0))
+    timed = (
+        rows.withColumn("in_bucket", in_bucket)
+        .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("part")))
+        .withColumn("number", F.col("before") + F.col("in_bucket"))
+        .select("row", "rank", "number", ((F.floor(F.col("number") / block_rows) + point) / F.col("weight")).alias("due"))
     )
-    turn = F.col("block") - F.col("phase.first_block")
-    share = F.size("phase.slots")
-    slot = F.col("phase.first_slot") + F.floor(turn / share) * F.col("phase.period") + F.get("phase.slots", F.pmod(turn, share).cast("int"))
-    place: Column = slot * block_rows + F.col("offset") - F.col("phase.missing")
-    return placed.select("row.*", place.cast("long").alias(position), (F.col("phase.first_slot") == 0).alias(on_target))
+    placed = dense_index(timed, ["due", "rank", "number"], name="place")
+    return placed.select("row.*", F.col("place").alias(position), (F.col("due") <= F.lit(first_end)).alias(on_target))
 
 
 def _has_map(docs: DataFrame) -> bool:
