@@ -32,15 +32,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents in the order of a mix that damps large sources; the files keep that order."""
-    mixed = mix_sources(docs, tempered_shares(docs, "source"), position="mix_position", on_target="on_target")
-    return mixed.orderBy("mix_position").select(*docs.columns)
+    """All documents with ``mix_position``, their place in a mix that damps large sources."""
+    return mix_sources(docs, tempered_shares(docs, "source"), position="mix_position", on_target="on_target").drop("on_target")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids of every document, in the documents' order."""
+    """Token ids of every document, with its place in the mix: files are read in any order."""
     vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    tokens = docs.select("doc_id", "source", encode(F.col("text"), vocabulary).alias("ids"))
+    tokens = docs.select("mix_position", "doc_id", "source", encode(F.col("text"), vocabulary).alias("ids"))
     return tokens.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

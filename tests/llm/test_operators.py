@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tierflow.llm import byte_bpe, language_model, license_scan, main_text, projection_dedup, quality_classifier, simhash_dedup, source_mixing, topk_search, url_filter
 from tierflow.llm.dom import read_page
 from tierflow.llm.vectors import finite_vectors
@@ -143,6 +144,14 @@ def test_mix_damps_a_large_source_among_many_small_ones(spark):
         assert abs(seen - n * 20 / 820) < 1.5
 
 
+def test_tokens_keep_the_place_in_the_mix(spark):
+    df = spark.createDataFrame([(i, "big" if i < 90 else f"s{i}", f"text {i}") for i in range(100)], "doc_id long, source string, text string")
+    mixed = corpus_pipeline.mix(spark, df, "")
+    want = {r["doc_id"]: r["mix_position"] for r in mixed.collect()}
+    tokens = corpus_pipeline.tokenize(spark, mixed.orderBy("text"), "")
+    assert sorted(want.values()) == list(range(100)) and {r["doc_id"]: r["mix_position"] for r in tokens.collect()} == want
+
+
 def test_licences_from_notices_and_folders(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c.txt", "no notice"), ("a/d.txt", "text\nLicensed under the Apache License, Version 2.0."),
