@@ -200,3 +200,8 @@ def test_main_text(spark):
         kept = main_text.choose(composed, model.margins(main_text.describe(composed, model.names, model.tags)))
         right += main_text.page_text(composed, kept) == main_text.page_text(composed, [True] + [e.keep for e in composed.elements[1:]])
     assert right >= 85
+
+
+def test_formulas_are_part_of_the_text():
+    page = read_page("<p>Here <math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p>")
+    assert "".join(text for _, _, text in page.texts) == "Here x=2 holds." and len({block for block, _, _ in page.texts}) == 1

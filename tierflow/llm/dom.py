@@ -6,9 +6,10 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rb rp rt rtc s samp small span strike strong sub sup time tt u var wbr".split())
+MATH = frozenset("annotation annotation-xml maction math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
+INLINE = MATH | frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rb rp rt rtc s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript noembed noframes iframe object svg math canvas audio video map datalist title textarea select".split())
+UNSEEN = frozenset("head script style template noscript noembed noframes iframe object svg canvas audio video map datalist title textarea select annotation annotation-xml mphantom".split())
 RAW = frozenset("script style textarea title noscript noembed noframes iframe".split())
 # A start tag of the first kind ends an open element of the second kind, unless one of the third lies between.
 ENDS = {
@@ -114,7 +115,7 @@ def read_page(html: str | None) -> Page:
             keep = found.pop("keep", "") == "1"
             elements.append(Element(tag, owner, elements[owner].depth + 1, words_of(" ".join(found.values())) if found else frozenset(), keep))
             owner = len(elements) - 1
-        if tag in VOID or match[3].endswith("/") and tag not in RAW and tag in UNSEEN:
+        if tag in VOID or match[3].endswith("/") and tag not in RAW and (tag in UNSEEN or tag in MATH):
             continue
         block += tag not in INLINE
         stack.append((tag, owner))
