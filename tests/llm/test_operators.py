@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tierflow.llm import byte_bpe, language_model, license_scan, main_text, projection_dedup, quality_classifier, simhash_dedup, source_mixing, topk_search, url_filter
+from tierflow.llm import attention, byte_bpe, language_model, license_scan, main_text, projection_dedup, quality_classifier, simhash_dedup, source_mixing, topk_search, url_filter
 from tierflow.llm.dom import read_page
 from tierflow.llm.vectors import finite_vectors
 
@@ -188,6 +188,18 @@ def test_scores_and_counts(spark, vocabulary):
     assert all(r["score"] < 0 for r in got.values()) and got[4]["n_tokens"] == 1
 
 
+def test_attention_learns_from_every_text(spark, vocabulary):
+    """Many copies of one text don't keep the others out."""
+    texts = ["seven green boats sail home", "old stones keep warm at night"]
+    hashed = spark.createDataFrame([(t,) for t in texts], "text string").orderBy(F.xxhash64("text"))
+    many, few = (r["text"] for r in hashed.collect())
+    df = docs(spark, enumerate([many] * 2500 + [few] * 250))
+    params = language_model.fit_attention(df, "text", vocabulary, 2750 * 48)
+    subwords = language_model.Subwords(vocabulary)
+    ids = np.frombuffer(b"".join(subwords[w] for w in language_model.words_of(few)), np.int16)
+    assert attention.window_scores(params, attention.windows([ids])[0]).sum() > -10
+
+
 def test_main_text(spark):
     body = "Plain sentences of the article, which go on for a while, as articles do. " * 3
     page = f"<nav><ul><li><a href=/>Menu</a></ul></nav><div class=ad>Buy</div><article><h1>Title</h1><p>One &amp; {body}<p>Two\n words</article><footer>Foot</footer>"
