@@ -2,6 +2,7 @@
 
 import math
 import os
+import textwrap
 
 import numpy as np
 import pytest
@@ -163,6 +164,15 @@ def test_licences_from_notices_and_folders(spark):
     }
 
 
+def test_licences_from_whole_texts_and_wrapped_headers(spark):
+    full = {name: "Copyright 2020 A. Nyone\n\n" + "\n".join(textwrap.wrap(text, 70)) for name, text in license_scan.TEMPLATES if len(text) > 900}
+    header = next(text for name, text in license_scan.TEMPLATES if name == "GPL-3.0" and "redistribute" in text)
+    files = [(f"{name}/{file}", text if file == "LICENSE" else "x = 1") for name, text in full.items() for file in ("LICENSE", "a.py")]
+    files.append(("gpl.py", "\n".join("# " + line for line in textwrap.wrap(header, 60)) + "\n\nx = 1"))
+    got = {r["path"]: r["license"] for r in license_scan.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert len(full) == 3 and got == {path: path.split("/")[0] for path, _ in files if "/" in path} | {"gpl.py": "GPL-3.0"}
+
+
 def test_grades_on_held_out_texts():
     rng = np.random.default_rng(3)
     plain = [f"word{i}" for i in range(400)]

@@ -1,7 +1,9 @@
 """Licences of files, from notices in their text or from the folder they lie in.
 
-A line that speaks of a licence is compared with templates of usual notices by the cosine of
-their TF-IDF vectors; the best template above a threshold names the licence. A
+Lines and paragraphs that speak of a licence, whole comments at the top of a file and whole licence
+files are compared with templates by the cosine of their TF-IDF vectors; the best template above
+a threshold names the licence. The templates are usual notices, the full short licences, and the
+customary headers and titles of the long ones. A
 licence file (LICENSE, COPYING and the like) speaks for its folder: a file without a
 notice of its own takes the licence of the nearest folder above it that has one.
 """
@@ -15,7 +17,44 @@ from pyspark.sql import functions as F
 
 from tierflow.session import written
 
-# SPDX identifiers and customary notices.
+_BSD_START = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+_BSD_CLAUSES = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution. "
+)
+_BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+    "from this software without specific prior written permission. "
+)
+_BSD_END = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, "
+    "THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS "
+    "BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT "
+    "LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal "
+    "in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
+    "of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+)
+_MIT_END = (
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+    "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS "
+    "FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER "
+    "IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+
+
+def _gnu_header(name: str, version: int) -> str:
+    return (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+        f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    )
+
+
+# SPDX identifiers with customary notices, headers, titles and full texts.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
@@ -32,8 +71,25 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal license"),
     ("Unlicense", "This is free and unencumbered software released into the public domain, the Unlicense"),
+    ("MIT", _MIT_GRANT),
+    ("MIT", _MIT_GRANT + _MIT_END),
+    ("BSD-2-Clause", _BSD_START + _BSD_CLAUSES + _BSD_END),
+    ("BSD-3-Clause", _BSD_START + _BSD_CLAUSES + _BSD_NAMES + _BSD_END),
+    ("GPL-2.0", _gnu_header("General Public License", 2)),
+    ("GPL-3.0", _gnu_header("General Public License", 3)),
+    ("LGPL-3.0", _gnu_header("Lesser General Public License", 3)),
+    ("AGPL-3.0", _gnu_header("Affero General Public License", 3)),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
 ]
 SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|public domain|\bcc[ 0-]"
+GRANTS = r"(?i)licen[cs]e|public domain|permission\W+is\W+hereby\W+granted|redistribution\W+and\W+use"
+COMMENT_LINE = r"^\s*([#*;%]|//|/\*|--|<!--|$)"
+BETWEEN_PARAGRAPHS = r"\R[\s#*;%/-]*\R"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|copyright|notice|unlicense)([.-].*)?$"
 NOT_IN_WORDS = r"[^a-z0-9]+"
 
@@ -51,7 +107,7 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     ``similarity`` of the file's best notice to its template, ``origin`` (``notice``,
     ``folder`` or ``none``) and ``licensed_in`` (the folder whose licence file decided).
 
-    All lines of all texts are read. Of equally similar templates the alphabetically
+    All lines and paragraphs of all texts are read. Of equally similar templates the alphabetically
     first licence counts; of several licence files in one folder the most similar. A file with a
     NULL path can have a notice but inherits nothing; NULL and empty texts have none.
     Repeated rows stay repeated; other columns are ignored.
@@ -75,8 +131,16 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     vectors = written(vectors.join(lengths, "template").select("template", "license", "term", "idf", (F.col("weight") / F.col("length")).alias("unit")), "licence-templates")
 
     # Each different notice is compared once, however many files carry it.
-    lines = F.filter(F.split("text", r"\R"), lambda line: line.rlike(SPEAKS_OF_LICENCE))
-    notices = written(rows.select("path", F.xxhash64("path", "text").alias("file"), F.array_distinct(F.transform(lines, lambda line: F.array_join(_words(line), " "))).alias("notices")), "licence-notices")
+    every_line = F.split("text", r"\R")
+    lines = F.filter(every_line, lambda line: line.rlike(SPEAKS_OF_LICENCE))
+    # The lines before the first that is no comment; all if there is none.
+    code_at = F.array_position(F.transform(every_line, lambda line: ~line.rlike(COMMENT_LINE)), True)
+    top = F.array_join(F.when(code_at > 0, F.slice(every_line, F.lit(1), (code_at - 1).cast("int"))).otherwise(every_line), "\n")
+    comment = F.regexp_extract("text", r"\A\s*/\*([\s\S]*?)\*/", 1)
+    whole = F.when(F.substring_index("path", "/", -1).rlike(LICENCE_FILE), F.col("text")).otherwise("")
+    blocks = F.filter(F.concat(F.split("text", BETWEEN_PARAGRAPHS), F.array(top, comment, whole)), lambda block: block.rlike(GRANTS))
+    spoken = F.when(F.col("text").rlike(GRANTS), F.concat(lines, blocks)).otherwise(lines)
+    notices = written(rows.select("path", F.xxhash64("path", "text").alias("file"), F.array_distinct(F.transform(spoken, lambda line: F.array_join(_words(line), " "))).alias("notices")), "licence-notices")
     each = notices.select(F.explode("notices").alias("notice")).distinct()
     terms = each.select("notice", F.explode(F.split("notice", " ")).alias("term")).groupBy("notice", "term").agg(F.count("*").alias("tf"))
     # The templates are a short, fixed list.
