@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.byte_bpe import VOCABULARY_FILE, Vocabulary, encode
+from tierflow.llm.byte_bpe import VOCABULARY_FILE, Vocabulary, encode_texts
 from tierflow.llm.quality_classifier import chances, label_grades, learn_grades
 from tierflow.llm.simhash_dedup import one_of_each_group
 from tierflow.llm.source_mixing import mix_sources, tempered_shares
@@ -39,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, with its place in the mix: files are read in any order."""
     vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    tokens = docs.select("mix_position", "doc_id", "source", encode(F.col("text"), vocabulary).alias("ids"))
+    tokens = encode_texts(docs.select("mix_position", "doc_id", "source", "text"), vocabulary).drop("text")
     return tokens.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

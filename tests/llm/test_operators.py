@@ -100,8 +100,7 @@ def test_top_k_is_exact(spark):
 def test_bpe_equals_the_public_library(spark, vocabulary):
     reference = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks={t: i for i, t in enumerate(vocabulary.tokens)}, special_tokens={})
     texts = ["", "it's  two  spaces ", "a \n b\n\n  c\t", "漢字 Ünï 😀 ½ ٣", "<|endoftext|>", "x" * 30_000, " \x1c \x85\xa0 ", None]
-    rows = docs(spark, enumerate(texts)).select("doc_id", "text", byte_bpe.encode(F.col("text"), vocabulary).alias("ids"))
-    for r in rows.withColumn("back", byte_bpe.decode(F.col("ids"), vocabulary)).collect():
+    for r in byte_bpe.encode_texts(docs(spark, enumerate(texts)), vocabulary, decoded="back").collect():
         assert r["ids"] == reference.encode_ordinary(r["text"] or "") and bytes(r["back"]) == (r["text"] or "").encode()
 
 

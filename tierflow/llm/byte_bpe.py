@@ -12,16 +12,17 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tierflow.llm.text_pass import with_text_results
 from tierflow.sources.tables import read_table
 
 # The split pattern that belongs to the rank files.
@@ -130,6 +131,9 @@ class Vocabulary:
             for cut in range(1, len(token))
             if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
         }
+        # The same for two bytes side by side, with room for the place: -1 if they don't join
+        pairs = (self.joined.get(a << _ID_BITS | b, -1) for a in self.byte_ids for b in self.byte_ids)
+        self.first = [rank << 32 if rank >= 0 else -1 for rank in pairs]
         self.after_space = _Pieces(self)
         self._prepared = True
 
@@ -138,34 +142,27 @@ class Vocabulary:
         if not self._prepared:
             self._prepare()
         ids = list(map(self.byte_ids.__getitem__, word))
-        end, joined = len(ids), self.joined.get
+        end, joined, first = len(ids), self.joined.get, self.first
         following, previous = list(range(1, end + 1)), list(range(-1, end - 1))
-        # What each place and the one after it join to: rank and place in one number, so that
-        # the heap sorts by rank, then place. An entry that no longer stands here is outdated.
-        pairs = [-1 if (rank := joined(a << _ID_BITS | b)) is None else rank << 32 | i for i, (a, b) in enumerate(zip(ids, ids[1:]))]
-        pairs.append(-1)
-        heap = [pair for pair in pairs if pair >= 0]
+        # Rank and place of a pair in one number, so that the heap sorts by rank, then place.
+        heap = [pair | i for i, (a, b) in enumerate(zip(word, word[1:])) if (pair := first[a << 8 | b]) >= 0]
         heapify(heap)
         while heap:
             pair = heappop(heap)
-            i = pair & 0xFFFFFFFF
-            if pairs[i] != pair:
-                continue
-            rank = pair >> 32
+            rank, i = pair >> 32, pair & 0xFFFFFFFF
             j = following[i]
+            # A pair whose ids no longer join to its rank is outdated.
+            if ids[i] < 0 or j == end or joined(ids[i] << _ID_BITS | ids[j]) != rank:
+                continue
             k = following[i] = following[j]
-            ids[i], ids[j], pairs[i], pairs[j] = rank, -1, -1, -1
+            ids[i], ids[j] = rank, -1
             if k < end:
                 previous[k] = i
                 if (after := joined(rank << _ID_BITS | ids[k])) is not None:
-                    pairs[i] = after = after << 32 | i
-                    heappush(heap, after)
-            if (h := previous[i]) >= 0:
-                if (before := joined(ids[h] << _ID_BITS | rank)) is not None:
-                    pairs[h] = before = before << 32 | h
-                    heappush(heap, before)
-                else:
-                    pairs[h] = -1
+                    heappush(heap, after << 32 | i)
+            h = previous[i]
+            if h >= 0 and (before := joined(ids[h] << _ID_BITS | rank)) is not None:
+                heappush(heap, before << 32 | h)
         return [i for i in ids if i >= 0]
 
     def word_ids(self, match: str) -> bytes:
@@ -192,28 +189,23 @@ class Vocabulary:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """Token ids of a text column, array<int>; NULL and empty texts give no ids."""
-    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
-
-    @F.pandas_udf("array<int>")
-    def bpe_encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([shared.value.encode(t) for t in texts], dtype=object)
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """All rows and columns of ``docs`` with the text's token ids in ``ids`` (array<int>) and, if named,
+    the bytes that these stand for in ``decoded`` (binary).
 
-    return bpe_encode(text)
-
-
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that a column of token ids stands for; NULL gives no bytes."""
-    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
+    NULL and empty texts give no ids and no bytes; texts are encoded whole. Repeated rows stay
+    repeated, an empty table gives an empty result, and columns that have the names of the new ones are replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    results = {ids: ("array<int>", pa.list_(pa.int32()))}
+    if decoded is None:
+        return with_text_results(docs, text_col, results, lambda text: (shared.value.encode(text),))
 
-    @F.pandas_udf("binary")
-    def bpe_decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for column in batches:
-            yield pd.Series([b"" if x is None else shared.value.decode(x.tolist()) for x in column], dtype=object)
+    def code(text: str | None) -> tuple[np.ndarray, bytes]:
+        found = shared.value.encode(text)
+        return found, shared.value.decode(found.tolist())
 
-    return bpe_decode(ids)
+    return with_text_results(docs, text_col, results | {decoded: ("binary", pa.binary())}, code)
 
 
 def tokenized_documents(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -224,8 +216,7 @@ def tokenized_documents(spark: SparkSession, tables: str, tokenizer_dir: str | N
     the folder that the environment variable TOKENIZER_DIR names.
     """
     vocabulary = Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    ids = read_table(spark, tables, "documents").select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
-    both = ids.withColumn("decoded", decode(F.col("ids"), vocabulary))
+    both = encode_texts(read_table(spark, tables, "documents").select("doc_id", "text"), vocabulary, decoded="decoded")
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
