@@ -26,26 +26,27 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         yield start, len(sizes) - start
 
 
-def with_text_results(docs: DataFrame, text_col: str, results: dict[str, tuple[str, pa.DataType]], work: Callable[[str | None], tuple]) -> DataFrame:
-    """``docs`` with new columns, whose values ``work`` gives for each text.
+def with_text_results(docs: DataFrame, text_col: str, results: dict[str, tuple[str, pa.DataType]], work: Callable[..., tuple], others: tuple[str, ...] = ()) -> DataFrame:
+    """``docs`` with new columns, whose values ``work`` gives for each text (and the values of the columns ``others``).
 
     ``results`` names the columns with their SQL and Arrow types; columns of ``docs`` that have such a name are
     replaced. A task has one Python worker and holds the results of about a megabyte of text at a time.
     """
+    inputs = [text_col, *others]
     kept = [c for c in docs.columns if c not in results]
     # Numbered names, as mapInArrow doesn't take names with dots.
-    numbered = docs.select(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)), F.col(f"`{text_col}`").alias("text"))
+    numbered = docs.select(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)), *(F.col(f"`{c}`").alias(f"i{i}") for i, c in enumerate(inputs)))
     types = [kind for _, kind in results.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
-            for start, length in _slices(texts):
-                found = zip(*map(work, texts.slice(start, length).to_pylist()))
-                columns = [c.slice(start, length) for c in batch.columns[:-1]] + [pa.array(values, kind) for values, kind in zip(found, types)]
+            given = batch.columns[len(kept) :]
+            for start, length in _slices(given[0]):
+                found = zip(*map(work, *(c.slice(start, length).to_pylist() for c in given)))
+                columns = [c.slice(start, length) for c in batch.columns[: len(kept)]] + [pa.array(values, kind) for values, kind in zip(found, types)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    schema = numbered.drop("text").schema
+    schema = numbered.select(numbered.columns[: len(kept)]).schema
     for i, (kind, _) in enumerate(results.values()):
         schema = schema.add(f"r{i}", DataType.fromDDL(kind))
     return numbered.mapInArrow(run, schema).toDF(*kept, *results)
