@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.llm.text_pass import pass_small_batches
 from tierflow.session import written
 
 LETTERS = "a-zA-ZÀ-ÿ"
@@ -46,6 +47,7 @@ def word_counts(docs: DataFrame, text_col: str = "text", min_letters: int = 5) -
                     counts.clear()
         yield counted()
 
+    pass_small_batches(docs.sparkSession)
     return docs.select(F.col(f"`{text_col}`").alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 

@@ -6,11 +6,19 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def pass_small_batches(spark: SparkSession) -> None:
+    """Have Spark pass texts to Python in batches of about 4 MB. By default they have up to 64 MB, which
+    executors and Python workers hold several times over. A size that the session sets itself stays."""
+    if spark.conf.get(BATCH_BYTES_CONF, None) is None:
+        spark.conf.set(BATCH_BYTES_CONF, "4m")
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -32,6 +40,7 @@ def with_text_results(docs: DataFrame, text_col: str, results: dict[str, tuple[s
     ``results`` names the columns with their SQL and Arrow types; columns of ``docs`` that have such a name are
     replaced. A task has one Python worker and holds the results of about a megabyte of text at a time.
     """
+    pass_small_batches(docs.sparkSession)
     inputs = [text_col, *others]
     kept = [c for c in docs.columns if c not in results]
     # Numbered names, as mapInArrow doesn't take names with dots.
