@@ -32,9 +32,8 @@ _SPLIT = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"
 _SPACE_IN_RUN = re.compile(r" (?!\S)(?<=\s )")
 _LOW = (1 << 64) - 1
 _MIX = 0x9E3779B97F4A7C15  # odd, so that multiplying mixes a hash without losing any of it
-_ID_BITS = 20
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED = 100_000  # space-delimited pieces in each of a Python worker's two generations
+REMEMBERED = 200_000  # space-delimited pieces in each of a Python worker's two generations
 
 
 def _slot(key_hash: int, displacement: int, slots: int) -> int:
@@ -94,7 +93,8 @@ class _Pieces(dict):
             self.clear()
         ids = self.older.get(piece)
         if ids is None:
-            word, *others = _SPLIT.findall(" " + piece)
+            # ASCII letters are one pre-token; so are most pieces.
+            word, *others = [" " + piece] if piece.isascii() and piece.isalpha() else _SPLIT.findall(" " + piece)
             # A word with marks or a line's end behind it is mostly known without them.
             ids = (self[word[1:]] if others else self.vocabulary.word_ids(word)) + b"".join(map(self.vocabulary.word_ids, others))
         if len(piece) < 64:
@@ -124,16 +124,15 @@ class Vocabulary:
         """Build the lookups for merging, once in each Python worker."""
         ranks = {token: i for i, token in enumerate(self.tokens)}
         self.byte_ids = [ranks[bytes([b])] for b in range(256)]
-        # Ids of two neighbours, packed into one number -> id of the joined token
-        self.joined = {
-            left << _ID_BITS | right: i
-            for i, token in enumerate(self.tokens)
-            for cut in range(1, len(token))
-            if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
-        }
-        # The same for two bytes side by side, with room for the place: -1 if they don't join
-        pairs = (self.joined.get(a << _ID_BITS | b, -1) for a in self.byte_ids for b in self.byte_ids)
-        self.first = [rank << 32 if rank >= 0 else -1 for rank in pairs]
+        # For each token: id of the one after it -> id of the joined token
+        self.joined: list[dict[int, int]] = [{} for _ in self.tokens]
+        for i, token in enumerate(self.tokens):
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    self.joined[left][right] = i
+        # The same for two bytes side by side; -1 if they don't join
+        self.first = [[self.joined[a].get(b, -1) for b in self.byte_ids] for a in self.byte_ids]
         self.after_space = _Pieces(self)
         self._prepared = True
 
@@ -142,27 +141,29 @@ class Vocabulary:
         if not self._prepared:
             self._prepare()
         ids = list(map(self.byte_ids.__getitem__, word))
-        end, joined, first = len(ids), self.joined.get, self.first
+        end, joined, first = len(ids), self.joined, self.first
         following, previous = list(range(1, end + 1)), list(range(-1, end - 1))
         # Rank and place of a pair in one number, so that the heap sorts by rank, then place.
-        heap = [pair | i for i, (a, b) in enumerate(zip(word, word[1:])) if (pair := first[a << 8 | b]) >= 0]
+        bits = end.bit_length()
+        places = (1 << bits) - 1
+        heap = [rank << bits | i for i, (a, b) in enumerate(zip(word, word[1:])) if (rank := first[a][b]) >= 0]
         heapify(heap)
         while heap:
             pair = heappop(heap)
-            rank, i = pair >> 32, pair & 0xFFFFFFFF
+            rank, i = pair >> bits, pair & places
             j = following[i]
             # A pair whose ids no longer join to its rank is outdated.
-            if ids[i] < 0 or j == end or joined(ids[i] << _ID_BITS | ids[j]) != rank:
+            if ids[i] < 0 or j == end or joined[ids[i]].get(ids[j]) != rank:
                 continue
             k = following[i] = following[j]
             ids[i], ids[j] = rank, -1
             if k < end:
                 previous[k] = i
-                if (after := joined(rank << _ID_BITS | ids[k])) is not None:
-                    heappush(heap, after << 32 | i)
+                if (after := joined[rank].get(ids[k])) is not None:
+                    heappush(heap, after << bits | i)
             h = previous[i]
-            if h >= 0 and (before := joined(ids[h] << _ID_BITS | rank)) is not None:
-                heappush(heap, before << 32 | h)
+            if h >= 0 and (before := joined[ids[h]].get(rank)) is not None:
+                heappush(heap, before << bits | h)
         return [i for i in ids if i >= 0]
 
     def word_ids(self, match: str) -> bytes:
