@@ -20,7 +20,7 @@ def test_silver_stage_in_pieces(spark, sf01, tmp_path, snapshot_every):
     # land bronze in four parts and run silver after each one
     for part in range(4):
         chunk = batches[part * len(batches) // 4:(part + 1) * len(batches) // 4]
-        store.bronze.write_batches(bronze.where(F.col("batch_id").isin(chunk)))
+        store.bronze.write(bronze.where(F.col("batch_id").isin(chunk)), part)
         run_silver(spark, store, DEFAULT_RUN_TIME, snapshot_every=snapshot_every)
     got = store.silver_current().select(*SILVER_COLUMNS)
     want = silver_final(replay_silver(bronze))

@@ -32,6 +32,9 @@ MATCH_STRFTIME = "expect_column_values_to_match_strftime_format"
 IN_SET = "expect_column_values_to_be_in_set"
 BETWEEN = "expect_column_values_to_be_between"
 
+# Columns that a stage adds before it checks a batch; declared column sets name them too.
+STAGE_COLUMNS = ("load_time", "_dq_batch_id")
+
 TABLE_LEVEL_REASON = "Table-level Error"
 REASON_SEPARATOR = "; "
 

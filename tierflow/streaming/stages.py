@@ -1,35 +1,39 @@
 """The three medallion stages as streaming queries over plain file tables.
 
-Layout under one store root (every table is a ``BatchFolderTable``)::
-
-    bronze/batch_id=N/               landing rows that passed, N = bronze micro-batch
-    quarantine/batch_id=N/           quarantined rows with reasons
-    silver_changes/mb=K/             change rows; _commit_version = bronze batch id
-    fact_posts/mb=K/                 fact upserts of gold micro-batch K
-    dim_authors|dim_flairs|dim_domains/mb=K/
+Tables under one store root, each with a log of its commits (``LoggedTable``)::
+
+    bronze             landing rows that passed, with the number of their file batch
+    quarantine         quarantined rows with reasons
+    ingest_log         which files each batch held
+    silver_changes     change rows; _commit_version = number of the file batch
+    fact_posts         fact upserts
+    dim_authors|dim_flairs|dim_domains
     _checkpoints/<stage>/            one checkpoint per stage
 
-* **Bronze** streams headed CSV files (declared schema, at most ten files per
-  micro-batch, oldest first), checks each batch's file headers and rows
-  against the rule suite, and writes quarantine then bronze for the batch.
-* **Silver** streams bronze, casts, keeps the newest row per post and bronze
-  batch, and merges batch by batch onto the current state - read back from its
-  own change rows for the keys in the micro-batch only - writing change rows.
-* **Gold** streams change rows from version 0, keeps per commit the newest
+* **Bronze** takes headed CSV files, oldest first, and cuts them into batches of ten. It
+  checks each batch's file headers and rows against the rule suite, and writes the rows of
+  all batches of a trigger together: quarantine, then bronze. Batches are numbered
+  on from the last trigger's; the ingest log keeps the next number.
+* **Silver** follows bronze, casts, keeps the newest row per post and batch, and merges batch by
+  batch onto the current state - read back from its own change rows for the keys at hand
+  only - writing change rows.
+* **Gold** follows the change rows from version 0, keeps per commit the newest
   row per post (pre-images included, ties to the post-image), upserts the
   fact table with each key's latest-commit winner and refreshes the author,
   flair and domain dimensions from the same cached batch.
 
-Every write is per micro-batch and skipped when already committed, so a
-stage restarted from its checkpoint - or re-running a batch that failed
+Every write is one commit per trigger and skipped when already in the log, so a
+stage restarted from its checkpoint - or re-running a trigger that failed
 between two writes - adds no duplicates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +41,7 @@ from pyspark.sql import types as T
 
 from tierflow.operators.dedup import newest_per_key
 from tierflow.operators.merge import current_from_changes, latest_change_per_key, replay_changes, replay_merge_if_changed
-from tierflow.operators.quality import Suite
+from tierflow.operators.quality import STAGE_COLUMNS, Suite
 from tierflow.plans.bronze import route_batches, run_time_col
 from tierflow.plans.silver import silver_input
 from tierflow.schemas import (
@@ -53,16 +57,20 @@ from tierflow.schemas import (
     SILVER_COLUMNS,
 )
 from tierflow.sources.landing import FILES_PER_BATCH
-from tierflow.streaming.runner import AVAILABLE_NOW, start_stage
-from tierflow.streaming.store import BatchFolderTable, ensure_folder
+from tierflow.streaming.log_table import COMMIT, LoggedTable
+from tierflow.streaming.runner import AVAILABLE_NOW, non_empty_batches, start_stage
+from tierflow.streaming.store import ensure_folder
 
 FACT_SCHEMA = T.StructType(
     [f for f in CHANGE_SCHEMA.fields if f.name in FACT_COLUMNS and f.name != "update_time"]
     + [T.StructField("format", T.StringType()), T.StructField("update_time", T.TimestampType()), T.StructField("_commit_version", T.LongType())]
 )
-INGEST_LOG_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
+INGEST_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
+FILES_PER_TRIGGER = 100 * FILES_PER_BATCH
 DIM_SCHEMA = T.StructType([T.StructField("member", T.StringType()), T.StructField("update_time", T.TimestampType())])
 
+HEADER_READERS = 16  # header lines read at once
+
 StepHook = Callable[[str, int], None]
 
 
@@ -73,66 +81,59 @@ class Store:
     spark: SparkSession
     root: str
 
-    def _t(self, name: str, schema: T.StructType, col: str) -> BatchFolderTable:
-        return BatchFolderTable(self.spark, f"{self.root}/{name}", schema, col)
+    def _t(self, name: str, schema: T.StructType) -> LoggedTable:
+        return LoggedTable(self.spark, f"{self.root}/{name}", schema)
 
     @property
-    def bronze(self) -> BatchFolderTable:
-        return self._t("bronze", BRONZE_SCHEMA, "batch_id")
+    def bronze(self) -> LoggedTable:
+        return self._t("bronze", T.StructType([*BRONZE_SCHEMA.fields, T.StructField("batch_id", T.LongType())]))
 
     @property
-    def quarantine(self) -> BatchFolderTable:
-        return self._t("quarantine", QUARANTINE_SCHEMA, "batch_id")
+    def quarantine(self) -> LoggedTable:
+        return self._t("quarantine", QUARANTINE_SCHEMA)
 
     @property
-    def ingest_log(self) -> BatchFolderTable:
-        """Which files each bronze micro-batch read."""
-        return self._t("ingest_log", INGEST_LOG_SCHEMA, "batch_id")
-
-    def log_files(self, batch_id: int, paths: list[str]) -> None:
-        """Record the files a bronze micro-batch read: one small text file per
-        batch, written once through the Hadoop filesystem (no job)."""
-        from tierflow.streaming.store import write_text_once
-
-        write_text_once(self.spark, f"{self.ingest_log.folder(batch_id)}/files.txt", "\n".join(paths) + "\n")
+    def ingest_log(self) -> LoggedTable:
+        """The files of each batch. The note of a commit is the number of the next batch."""
+        return self._t("ingest_log", INGEST_LOG_SCHEMA)
 
     def logged_files(self) -> DataFrame:
         """``(batch_id, path)`` of every file bronze has read."""
-        root = self.ingest_log.root
-        if not self.ingest_log.committed_ids():
-            return self.spark.createDataFrame([], "batch_id bigint, path string")
-        text = self.spark.read.option("basePath", root).text(root)
-        return text.select(F.col("batch_id").cast("long"), F.col("value").alias("path")).where(F.col("path") != F.lit(""))
+        return self.ingest_log.read().select("batch_id", "path")
 
     @property
-    def silver_changes(self) -> BatchFolderTable:
-        return self._t("silver_changes", CHANGE_SCHEMA, "mb")
+    def silver_changes(self) -> LoggedTable:
+        return self._t("silver_changes", CHANGE_SCHEMA)
 
     @property
-    def silver_snapshots(self) -> BatchFolderTable:
-        """Compacted current state: the latest change row of every key as of a micro-batch."""
-        return self._t("silver_snapshots", CHANGE_SCHEMA, "as_of")
+    def silver_snapshots(self) -> LoggedTable:
+        """The latest change row of every key as of a commit of the change rows."""
+        return self._t("silver_snapshots", CHANGE_SCHEMA)
 
     def silver_changes_before(self, mb: int | None = None) -> DataFrame:
-        """Change rows that decide the state before micro-batch ``mb`` (all when
+        """Change rows that decide the state before commit ``mb`` (all when
         None): the latest snapshot below it, plus the change rows written after
-        that snapshot. Both reads prune by folder."""
+        that snapshot."""
         snaps = [i for i in self.silver_snapshots.committed_ids() if mb is None or i < mb]
-        changes = self.silver_changes.read()
-        if mb is not None:
-            changes = changes.where(F.col("mb") < F.lit(int(mb)))
-        if not snaps:
-            return changes.drop("mb")
-        last = snaps[-1]
-        base = self.silver_snapshots.read().where(F.col("as_of") == F.lit(last)).drop("as_of")
-        return base.unionByName(changes.where(F.col("mb") > F.lit(last)).drop("mb"))
+        changes = self.silver_changes.read(snaps[-1] if snaps else -1, mb)
+        if snaps:
+            changes = changes.unionByName(self.silver_snapshots.read(snaps[-1] - 1, snaps[-1] + 1))
+        return changes.drop(COMMIT)
 
     @property
-    def fact(self) -> BatchFolderTable:
-        return self._t("fact_posts", FACT_SCHEMA, "mb")
+    def fact(self) -> LoggedTable:
+        return self._t("fact_posts", FACT_SCHEMA)
 
-    def dimension(self, name: str) -> BatchFolderTable:
-        return self._t(f"dim_{name}s", DIM_SCHEMA, "mb")
+    def dimension(self, name: str) -> LoggedTable:
+        return self._t(f"dim_{name}s", DIM_SCHEMA)
+
+    def tables(self) -> dict[str, tuple[LoggedTable, Callable[[], DataFrame]]]:
+        """Every table with what a reader gets from it: all rows, or the current ones of keyed tables."""
+        dims = {f"dim_{d}s": (self.dimension(d), partial(self.dimension_current, d)) for d in DIMENSIONS}
+        return {
+            "bronze": (self.bronze, self.bronze_rows), "quarantine": (self.quarantine, self.quarantine_rows),
+            "silver": (self.silver_changes, self.silver_current), "fact_posts": (self.fact, self.fact_current),
+        } | dims
 
     def checkpoint(self, stage: str) -> str:
         return f"{self.root}/_checkpoints/{stage}"
@@ -140,17 +141,17 @@ class Store:
     # -- current contents -------------------------------------------------
 
     def bronze_rows(self) -> DataFrame:
-        return self.bronze.read()
+        return self.bronze.read().drop(COMMIT)
 
     def quarantine_rows(self) -> DataFrame:
-        return self.quarantine.read().drop("batch_id")
+        return self.quarantine.read().drop(COMMIT)
 
     def silver_current(self) -> DataFrame:
         return current_from_changes(self.silver_changes_before())
 
     def fact_current(self) -> DataFrame:
         rows = self.fact.read()
-        keyed = newest_per_key(rows.where(F.col(KEY).isNotNull()), [KEY], newest_first=["_commit_version", "mb"], tiebreak=[])
+        keyed = newest_per_key(rows.where(F.col(KEY).isNotNull()), [KEY], newest_first=["_commit_version", COMMIT], tiebreak=[])
         return keyed.unionByName(rows.where(F.col(KEY).isNull())).select(*FACT_COLUMNS)
 
     def dimension_current(self, name: str) -> DataFrame:
@@ -190,9 +191,9 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     )
 
 
-def landing_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+def landing_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The snapshot files under ``landing_dir`` as a stream of file entries
-    (``path``, ``modificationTime``, ``length``), oldest first, at most
+    (``path``, ``modificationTime``, ``uri``: the path as rows read from the file name it), oldest first, at most
     ``files_per_trigger`` per micro-batch. File contents are not read here, and
     files without data rows are listed like any other."""
     ensure_folder(spark, landing_dir)
@@ -204,7 +205,7 @@ def landing_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("maxFileAge", "36500d")
         .load(landing_dir)
-        .select("path", "modificationTime", "length")
+        .select("path", "modificationTime", F.col("_metadata.file_path").alias("uri"))
     )
 
 
@@ -235,50 +236,51 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         reader.close()
 
 
-def header_matches(header: str | None, expected: list[str] | tuple[str, ...] = tuple(LANDING_COLUMNS)) -> bool:
-    """A header (byte-order mark ignored) names exactly the expected column set."""
-    if header is None:
-        return False
-    names = header[1:] if header.startswith("\ufeff") else header
-    return set(names.split(",")) == set(expected)
+def header_passes(header: str | None, suite: Suite) -> bool:
+    """Whether a file's header line (byte-order mark ignored) names the columns that the suite's table-level rules
+    declare, once the columns that the stage adds are there too. No header names none."""
+    names = header.removeprefix("\ufeff").split(",") if header else []
+    return all(rule.table_passes([*names, *STAGE_COLUMNS]) for rule in suite.table_rules)
 
 
 def bronze_batch_logic(
     store: Store,
     suite: Suite | None,
     run_time: datetime | None = None,
-    table_level: bool = True,
     on_step: StepHook | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> Callable[[DataFrame, int], None]:
-    """Validate and route one landing micro-batch: quarantine first, then bronze."""
-    from tierflow.operators.quality import reasons
+    """Number the batches of a trigger's files, check them and write their rows together: quarantine
+    first, then bronze. Without a suite everything is loaded unchecked."""
 
-    def process(files: DataFrame, batch_id: int) -> None:
+    def process(files: DataFrame, mb: int) -> None:
         spark = files.sparkSession
-        # The micro-batch is a list of at most the per-trigger cap of files.
-        paths = [r["path"] for r in files.select("path").collect()]
-        if not paths:
+        # At most the per-trigger cap of files.
+        listed = sorted(files.select("modificationTime", "path", "uri").collect())
+        if not listed:
             return
-        batch = read_snapshot_files(spark, paths).persist()
+        paths = [r["path"] for r in listed]
+        first = int(store.ingest_log.last_note(mb) or 0)
+        batch_of = {path: first + i // files_per_batch for i, path in enumerate(paths)}
+        wrong = set()
+        if suite is not None and suite.table_rules:
+            with ThreadPoolExecutor(HEADER_READERS) as pool:
+                headers = pool.map(lambda path: first_line(spark, path), paths)
+            wrong = {batch_of[path] for path, header in zip(paths, headers) if not header_passes(header, suite)}
+        plan = spark.createDataFrame([(r["uri"], batch_of[r["path"]], r["path"]) for r in listed], "uri string, batch_id long, path string")
+        status = spark.createDataFrame([(b, b not in wrong) for b in sorted(set(batch_of.values()))], "batch_id long, columns_ok boolean")
+        rows = read_snapshot_files(spark, paths).withColumnRenamed("path", "uri").join(F.broadcast(plan.drop("path")), "uri").drop("uri").persist()
         try:
-            # One pass over the rows counts those breaking a row rule; header
-            # lines are read directly, for every file, rows or not.
-            broken = reasons(suite) != F.lit("") if suite is not None else F.lit(False)
-            row = batch.agg(F.count(F.lit(1)).alias("n"), F.count_if(broken).alias("bad")).first()
-            rows_all, rows_bad = row["n"], row["bad"]
-            ok = all(header_matches(first_line(spark, p)) for p in paths) if table_level else True
-            good, bad = route_batches(batch.drop("path").withColumn("batch_id", F.lit(batch_id).cast("long")), suite, ok, run_time)
-            if rows_all and (not ok or rows_bad):
-                store.quarantine.write(bad.drop("batch_id") if "batch_id" in bad.columns else bad, batch_id)
+            good, bad = route_batches(rows, suite, F.broadcast(status), run_time)
+            store.quarantine.write(bad, mb)
             if on_step:
-                on_step("quarantine_written", batch_id)
-            if ok and rows_bad < rows_all:
-                store.bronze.write(good.drop("batch_id"), batch_id)
+                on_step("quarantine_written", mb)
+            store.bronze.write(good, mb)
             if on_step:
-                on_step("bronze_written", batch_id)
-            store.log_files(batch_id, paths)
+                on_step("bronze_written", mb)
+            store.ingest_log.write(plan, mb, note=str(max(batch_of.values()) + 1))
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     return process
 
@@ -291,7 +293,7 @@ def run_bronze(
     run_time: datetime | None = None,
     trigger: str = AVAILABLE_NOW,
     interval: str = "5 seconds",
-    files_per_trigger: int = FILES_PER_BATCH,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     on_step: StepHook | None = None,
 ):
     """Start (and with ``available_now`` drain) the bronze stage."""
@@ -319,7 +321,7 @@ def latest_images(changes: DataFrame) -> DataFrame:
 
 def silver_batch_logic(store: Store, run_time: datetime | None = None, snapshot_every: int = 20) -> Callable[[DataFrame, int], None]:
     def process(batch: DataFrame, mb: int) -> None:
-        if not store.silver_changes.committed(mb):
+        if mb not in store.silver_changes.committed_ids():
             rows = silver_input(batch, run_time)
             keys = rows.select(KEY).where(F.col(KEY).isNotNull()).distinct()
             prior = store.silver_changes_before(mb).join(keys, KEY, "left_semi")
@@ -327,7 +329,7 @@ def silver_batch_logic(store: Store, run_time: datetime | None = None, snapshot_
             replayed = replay_merge_if_changed(rows, KEY, "batch_id", METRIC_COLUMNS, tiebreak=list(LANDING_COLUMNS), existing=held)
             changes = replay_changes(replayed, KEY, "batch_id", SILVER_COLUMNS, run_time_col(run_time))
             store.silver_changes.write(changes, mb)
-        if snapshot_every and (mb + 1) % snapshot_every == 0 and not store.silver_snapshots.committed(mb):
+        if snapshot_every and (mb + 1) % snapshot_every == 0 and mb not in store.silver_snapshots.committed_ids():
             # Compaction: later batches read this snapshot instead of the whole history.
             store.silver_snapshots.write(latest_images(store.silver_changes_before(mb + 1)), mb)
 
@@ -345,9 +347,13 @@ def run_silver(
 ):
     """Start (and with ``available_now`` drain) the silver stage over bronze,
     compacting its state every ``snapshot_every`` micro-batches."""
-    source = store.bronze.stream(starting_batch=starting_version)
     logic = silver_batch_logic(store, run_time or datetime.now(timezone.utc), snapshot_every)
-    return start_stage(source, logic, "silver", store.checkpoint("silver"), trigger, interval)
+
+    def from_start(rows: DataFrame, mb: int) -> None:
+        logic(rows.drop(COMMIT), mb)
+
+    logic_of_rows = store.bronze.following(lambda rows, mb: non_empty_batches(from_start)(rows.where(F.col("batch_id") >= starting_version), mb))
+    return start_stage(store.bronze.commits(), logic_of_rows, "silver", store.checkpoint("silver"), trigger, interval, skip_empty=False)
 
 
 # ---------------------------------------------------------------------------
@@ -389,8 +395,11 @@ def change_feed_stream(spark: SparkSession, path: str, starting_version: int = 0
 def run_gold(spark: SparkSession, store: Store, source: DataFrame | None = None, trigger: str = AVAILABLE_NOW, interval: str = "5 seconds", on_write=None):
     """Start (and with ``available_now`` drain) the gold stage; by default it
     reads silver's change rows from version 0."""
-    src = source if source is not None else store.silver_changes.stream().drop("mb")
-    return start_stage(src, gold_batch_logic(store, on_write), "gold", store.checkpoint("gold"), trigger, interval)
+    logic = gold_batch_logic(store, on_write)
+    if source is not None:
+        return start_stage(source, logic, "gold", store.checkpoint("gold"), trigger, interval)
+    followed = store.silver_changes.following(non_empty_batches(logic))
+    return start_stage(store.silver_changes.commits(), followed, "gold", store.checkpoint("gold"), trigger, interval, skip_empty=False)
 
 
 # ---------------------------------------------------------------------------
