@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import canon
 from tierflow.functions.text import collapse_whitespace
-from tierflow.operators.merge import replay_outcomes
+from tierflow.operators import replay
+from tierflow.operators.merge import replay_changes, replay_outcomes
 from tierflow.plans import analytics, gold_jobs, landing_jobs, listing_jobs
 from tierflow.sources.tables import read_table
 
@@ -56,6 +57,40 @@ def test_replay_equals_sequential_merges(spark, keys):
     assert sorted(tuple(r) for r in got) == sorted(want)
 
 
+@settings(max_examples=300, deadline=None)
+@given(key_seq.filter(bool), st.integers(1, 4))
+def test_stretches_chain_to_one_history(seq, length):
+    rows = [list(v) for v in seq]
+    held = None
+    for i in range(0, len(rows), length):
+        before, held = held, replay.held_after(replay.summarise(rows[i : i + length]), held)
+        assert held == replay.follow(rows[i : i + length], before)[1]
+    assert held == replay.follow(rows, None)[1]
+
+
+def test_one_post_in_very_many_batches(spark, monkeypatch):
+    """A long history is followed in several tasks, with the changes of a sequential merge."""
+    monkeypatch.setattr(replay, "STRETCH", 500)
+    rng = random.Random(3)
+    seq = [(b, *(rng.choice([None, None, 1, 1, 2]) for _ in range(2)), rng.choice([None, 0.5])) for b in range(20_000)]
+    short = [(b, 1, None, 0.5) for b in range(0, 900, 300)] + [(1000, 2, 1, None)]
+    rows = [("hot", *r) for r in seq] + [("cold", *r) for r in short]
+    df = spark.createDataFrame(rows, "post_id string, batch_id long, score int, comments int, upvote_ratio double")
+    got = replay_outcomes(df, "post_id", "batch_id")
+    want = [(k, b, o) for k, s in (("hot", seq), ("cold", short)) for b, o in sequential_merge(s)]
+    assert sorted(map(tuple, got.select("post_id", "batch_id", "_outcome").collect())) == sorted(want)
+
+    changes = replay_changes(got, "post_id", "batch_id", ["post_id", "score", "comments", "upvote_ratio"], F.current_timestamp())
+    found = {(r["post_id"], r["_commit_version"], r["_change_type"]): (r["score"], r["comments"], r["upvote_ratio"]) for r in changes.collect()}
+    values, held, expected = {(k, b): tuple(m) for k, b, *m in rows}, {}, {}
+    for k, b, o in want:
+        if o != "unchanged":
+            if o == "update":
+                expected[k, b, "update_preimage"] = held[k]
+            held[k] = expected[k, b, "insert" if o == "insert" else "update_postimage"] = values[k, b]
+    assert found == expected
+
+
 def py_collapse(s):
     return " ".join(s.replace("\r", " ").replace("\n", " ").split())
 

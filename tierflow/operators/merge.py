@@ -20,10 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.dedup import newest_per_key
+from tierflow.operators.replay import UNCHANGED, UPDATE, in_stretches, merge_outcomes, with_previous
 from tierflow.schemas import (
     CHANGE_COLUMNS,
     DELETE,
@@ -33,9 +34,7 @@ from tierflow.schemas import (
     UPDATE_POSTIMAGE,
     UPDATE_PREIMAGE,
 )
-
-UNCHANGED = "unchanged"
-UPDATE = "update"
+from tierflow.session import written
 
 
 def metrics_differ(left: str, right: str, compare: Sequence[str] = METRIC_COLUMNS) -> Column:
@@ -47,13 +46,6 @@ def metrics_differ(left: str, right: str, compare: Sequence[str] = METRIC_COLUMN
     return out
 
 
-def _same_metrics_as_previous(compare: Sequence[str], window) -> Column:
-    same = F.lit(True)
-    for c in compare:
-        same = same & F.coalesce(F.col(c).eqNullSafe(F.lag(c).over(window)), F.lit(False))
-    return same
-
-
 # ---------------------------------------------------------------------------
 # One merge of a source into a target
 
@@ -113,41 +105,6 @@ def merge_changes(
 # Replaying many batches
 
 
-def _make_fold(n_metrics: int):
-    def fold(pdf):
-        import math
-
-        import pandas as pd
-
-        pdf = pdf.sort_values("b", kind="stable")
-        values = [pdf[f"m{i}"].to_numpy() for i in range(n_metrics)]
-        nulls = [pdf[f"n{i}"].to_numpy() for i in range(n_metrics)]
-        held = None
-        outcomes = []
-        for j in range(len(pdf)):
-            row = [None if nulls[i][j] else values[i][j] for i in range(n_metrics)]
-            if held is None:
-                outcomes.append("insert")
-                held = row
-                continue
-            differ = False
-            for a, b in zip(held, row):
-                if a is None or b is None:
-                    continue
-                both_nan = isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b)
-                if not both_nan and a != b:
-                    differ = True
-                    break
-            if differ:
-                outcomes.append("update")
-                held = row
-            else:
-                outcomes.append("unchanged")
-        return pd.DataFrame({"k": pdf["k"].to_numpy(), "b": pdf["b"].to_numpy(), "o": outcomes})
-
-    return fold
-
-
 def replay_outcomes(
     winners: DataFrame,
     key: str,
@@ -158,41 +115,14 @@ def replay_outcomes(
     the batches in ``batch_col`` order does with each row, starting from an
     empty table - ``insert``, ``update`` or ``unchanged``. NULL keys insert.
 
-    A row whose compared values equal the previous row's (NULL-safe) can never
-    replace the held row, so only the other rows ("candidates") matter. When
-    none of a key's candidates has a NULL compared value, each candidate
-    differs from the held row and is applied: two windows over the key answer
-    it, on full rows. Only keys with NULLs among their candidates run the exact
-    fold, an Arrow-batched pandas function over narrow (key, batch, metrics)
-    rows, whose small result is joined back.
-    """
-    seq = Window.partitionBy(key).orderBy(batch_col)
-    whole = Window.partitionBy(key)
+    Outcomes are decided on key, batch and metrics alone; whole rows are written once and
+    joined to them."""
+    winners = written(winners, "winners")
     keyed = winners.where(F.col(key).isNotNull())
-    first = F.lag(batch_col).over(seq).isNull()
-    flagged = keyed.withColumn("_first", first).withColumn("_candidate", F.col("_first") | ~_same_metrics_as_previous(compare, seq))
-    any_null = F.lit(False)
-    for c in compare:
-        any_null = any_null | F.col(c).isNull()
-    flagged = flagged.withColumn("_needs_fold", F.max((F.col("_candidate") & any_null).cast("int")).over(whole) == F.lit(1))
-    by_window = (
-        F.when(F.col("_needs_fold") & F.col("_candidate"), F.lit(None).cast("string"))
-        .when(F.col("_first"), F.lit(INSERT))
-        .when(F.col("_candidate"), F.lit(UPDATE))
-        .otherwise(F.lit(UNCHANGED))
-    )
-    to_fold = flagged.where(F.col("_needs_fold") & F.col("_candidate")).select(
-        F.col(key).alias("k"),
-        F.col(batch_col).cast("long").alias("b"),
-        *[F.col(c).alias(f"m{i}") for i, c in enumerate(compare)],
-        *[F.col(c).isNull().alias(f"n{i}") for i, c in enumerate(compare)],
-    )
-    key_type = winners.schema[key].dataType.simpleString()
-    folded = to_fold.groupBy("k").applyInPandas(_make_fold(len(compare)), f"k {key_type}, b long, o string")
-    joined = flagged.join(folded, (F.col(key) == F.col("k")) & (F.col(batch_col).cast("long") == F.col("b")), "left")
-    out = joined.withColumn("_outcome", F.coalesce(by_window, F.col("o"))).drop("k", "b", "o", "_first", "_candidate", "_needs_fold")
-    nulls = winners.where(F.col(key).isNull()).withColumn("_outcome", F.lit(INSERT))
-    return out.unionByName(nulls)
+    narrow = keyed.select(F.col(key).alias("k"), F.col(batch_col).cast("long").alias("b"), *(F.col(c).alias(f"m{i}") for i, c in enumerate(compare)))
+    decided = merge_outcomes(narrow, len(compare)).withColumnRenamed("o", "_outcome")
+    out = keyed.join(decided, (F.col(key) == F.col("k")) & (F.col(batch_col).cast("long") == F.col("b"))).drop("k", "b")
+    return out.unionByName(winners.where(F.col(key).isNull()).withColumn("_outcome", F.lit(INSERT)))
 
 
 EXISTING = "existing"
@@ -229,12 +159,14 @@ def replay_changes(replayed: DataFrame, key: str, batch_col: str, columns: Seque
     """Change rows of a replay: per batch, an ``insert`` row per inserted key and
     a pre/post-image pair per replaced key; ``_commit_version`` is the batch.
     Rows held before the replay (outcome ``existing``) only serve as pre-images.
-    The pre-image is the key's previous applied row, taken by one window."""
+    The pre-image is the key's previous applied row: its batch is found on narrow rows, then the row is joined."""
     cols = list(columns)
-    applied = replayed.where(F.col("_outcome") != F.lit(UNCHANGED))
-    seq = Window.partitionBy(key).orderBy(batch_col)
+    applied = written(replayed.where(F.col("_outcome") != F.lit(UNCHANGED)).select(*cols, F.col(batch_col).cast("long").alias(batch_col), "_outcome"), "applied")
     image = F.struct(*[F.col(c) for c in cols])
-    with_prev = applied.withColumn("_prev", F.when(F.col(key).isNotNull(), F.lag(image).over(seq)))
+    places = applied.where(F.col(key).isNotNull()).select(F.col(key).alias("k"), F.col(batch_col).alias("b"))
+    before = with_previous(in_stretches(places), F.col("b"), "before").where("before IS NOT NULL").select("k", "b", "before")
+    pairs = before.join(applied.select(F.col(key).alias("k"), F.col(batch_col).alias("before"), image.alias("_prev")), ["k", "before"]).drop("before")
+    with_prev = applied.join(pairs, (F.col(key) == F.col("k")) & (F.col(batch_col) == F.col("b")), "left").drop("k", "b")
     new_rows = with_prev.where(F.col("_outcome") != F.lit(EXISTING))
     post = F.struct(image.alias("r"), F.when(F.col("_outcome") == F.lit(INSERT), F.lit(INSERT)).otherwise(F.lit(UPDATE_POSTIMAGE)).alias("t"))
     pre = F.when(F.col("_outcome") == F.lit(UPDATE), F.struct(F.col("_prev").alias("r"), F.lit(UPDATE_PREIMAGE).alias("t")))
