@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same
-from tierflow.plans import analytics, gold_jobs, landing_jobs, listing_jobs, silver_jobs
+from tierflow.plans import analytics, gold_jobs, history_jobs, landing_jobs, listing_jobs, quality_jobs, silver_jobs
 from tierflow.plans.oracle import ORACLE_SQL
 
 JOBS = {
@@ -24,6 +24,11 @@ JOBS = {
     "duplicate_observations": landing_jobs.duplicate_observations,
     "latest_per_key": landing_jobs.latest_per_key,
     "split_by_ids": landing_jobs.split_by_ids_job,
+    "attach_violations": quality_jobs.attach_violations,
+    "declared_suite_report": quality_jobs.declared_suite_report,
+    "quarantine_replay": quality_jobs.quarantine_replay,
+    "post_history": history_jobs.post_history,
+    "title_edit_log": history_jobs.title_edit_log,
     "posts_by_format": silver_jobs.posts_by_format,
     "merge_outcome_counts": silver_jobs.merge_outcome_counts,
     "late_file_overwrites": silver_jobs.late_file_overwrites,

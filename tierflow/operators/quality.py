@@ -89,6 +89,14 @@ class Rule:
         return expected <= present
 
 
+    def names_break(self, names: Column) -> Column:
+        """``table_passes`` the other way round, for a column of header names (an array, not NULL); the stage's own columns count as there."""
+        present = F.array_union(names, F.array(*map(F.lit, STAGE_COLUMNS)))
+        expected = F.array(*map(F.lit, self.kwargs.get("column_set", []))).cast("array<string>")
+        broken = F.size(F.array_except(expected, present)) > 0
+        return broken | (F.size(F.array_except(present, expected)) > 0) if self.kwargs.get("exact_match", True) else broken
+
+
 @dataclass(frozen=True)
 class Suite:
     name: str
@@ -130,7 +138,7 @@ def load_suite(rule_suites: DataFrame, suite_name: str) -> Suite:
     if not rows:
         raise SuiteNotFound(suite_name)
     rules = sorted(
-        (Rule(int(r["rule_no"]), r["rule_type"], r["column_name"], json.loads(r["kwargs"] or "{}")) for r in rows),
+        (Rule(int(r["rule_no"]), r["rule_type"], kwargs.get("column", r["column_name"]), kwargs) for r in rows for kwargs in [json.loads(r["kwargs"] or "{}")]),
         key=lambda r: r.rule_no,
     )
     return Suite(suite_name, tuple(rules))
@@ -182,34 +190,30 @@ def validation_report(batches: DataFrame, suite: Suite, batch_col: str = "batch_
     return stacked.withColumn("batch_success", F.bool_and("success").over(Window.partitionBy(batch_col)))
 
 
-def quarantine_records(
-    bad_rows: DataFrame,
-    table_name: str,
-    violated_rules: Column,
-    payload_columns: Sequence[str],
-    batch_col: str = "batch_id",
-    ingestion_time: Column | None = None,
-) -> DataFrame:
-    """Quarantine layout: table, batch id as text, reasons, the row as JSON
-    (NULL fields left out), and when it was set aside."""
-    stamp = ingestion_time if ingestion_time is not None else F.current_timestamp()
-    return bad_rows.select(
-        F.lit(table_name).alias("table_name"),
-        F.col(batch_col).cast("string").alias("gx_batch_id"),
-        violated_rules.alias("violated_rules"),
-        F.to_json(F.struct(*[F.col(c) for c in payload_columns])).alias("raw_data"),
-        stamp.cast("timestamp").alias("ingestion_time"),
+def header_report(files: DataFrame, suite: Suite, batch_col: str = "batch_id") -> DataFrame:
+    """Per batch and table-level rule, ``failed``: how many of its files break it. ``files`` has a row per file, with its header's ``names``."""
+    counts = F.array(*(F.struct(F.lit(r.rule_no).alias("rule_no"), F.count_if(r.names_break(F.col("names"))).alias("failed")) for r in suite.table_rules))
+    if not suite.table_rules:
+        return files.groupBy(batch_col).agg(F.array().cast("array<struct<rule_no: int, failed: long>>").alias("rules"))
+    return files.groupBy(batch_col).agg(counts.alias("rules"))
+
+
+def suite_report(rows: DataFrame, files: DataFrame, suite: Suite, batch_col: str = "batch_id") -> DataFrame:
+    """Per batch and rule: files or rows that break it, and whether none does. ``files`` comes from ``header_report`` and lists
+    all batches, those without rows too. Each rule is counted on its own."""
+    counts = [F.struct(F.lit(r.rule_no).alias("rule_no"), F.count_if(r.breaks()).alias("failed")) for r in suite.row_rules]
+    kind = "array<struct<rule_no: int, failed: long>>"
+    counted = rows.groupBy(batch_col).agg(F.array(*counts).cast(kind).alias("row_rules"))
+    none = F.array(*(F.struct(F.lit(r.rule_no).alias("rule_no"), F.lit(0).cast("long").alias("failed")) for r in suite.row_rules)).cast(kind)
+    both = files.join(counted, batch_col, "left").select(batch_col, F.explode(F.concat("rules", F.coalesce("row_rules", none))).alias("rule"))
+    types = F.create_map(*(x for r in suite.rules for x in (F.lit(r.rule_no), F.lit(r.rule_type))))
+    of_table = F.col("rule.rule_no").isin([r.rule_no for r in suite.table_rules])
+    return both.select(
+        F.col(batch_col).cast("long").alias(batch_col), "rule.rule_no", types[F.col("rule.rule_no")].alias("rule_type"),
+        F.when(of_table, F.col("rule.failed")).alias("failed_files"), F.when(~of_table, F.col("rule.failed")).alias("failed_rows"), (F.col("rule.failed") == 0).alias("success"),
     )
 
 
-def split_rows(df: DataFrame, suite: Suite) -> tuple[DataFrame, DataFrame]:
-    """(good, bad): rows breaking no row rule, and the others with ``violated_rules``."""
-    tagged = df.withColumn("violated_rules", reasons(suite))
-    good = tagged.where(F.col("violated_rules") == F.lit("")).drop("violated_rules")
-    bad = tagged.where(F.col("violated_rules") != F.lit(""))
-    return good, bad
-
-
 def split_by_ids(df: DataFrame, ids: DataFrame, id_col: str = "row_id") -> tuple[DataFrame, DataFrame]:
     """(in, out): rows whose id appears in ``ids`` and rows whose id does not.
     Semi and anti joins, so duplicate ids in ``ids`` never duplicate rows."""
@@ -224,7 +228,8 @@ def violations_table(df: DataFrame, suite: Suite, id_col: str = "row_id") -> Dat
 
 
 def reasons_per_row(violations: DataFrame, id_col: str = "row_id") -> DataFrame:
-    """Join each row's reasons with ``"; "`` in rule order."""
+    """Each row's reasons in rule order, joined with ``"; "``, and their number, ``violations``."""
     return violations.groupBy(id_col).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rule_no", "reason"))), lambda s: s["reason"]), REASON_SEPARATOR).alias("violated_rules")
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rule_no", "reason"))), lambda s: s["reason"]), REASON_SEPARATOR).alias("violated_rules"),
+        F.count("*").alias("violations"),
     )

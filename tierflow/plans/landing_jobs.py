@@ -25,6 +25,7 @@ from tierflow.operators.quality import (
     with_rule_flags,
 )
 from tierflow.plans.bronze import (
+    QUARANTINE_TABLE,
     bronze_from_tables,
     read_landing,
     read_suite,
@@ -32,9 +33,11 @@ from tierflow.plans.bronze import (
     route_batches,
     run_time_col,
 )
-from tierflow.schemas import LANDING_COLUMNS
+from tierflow.schemas import LANDING_COLUMNS, QUARANTINE_SCHEMA
+from tierflow.session import new_work_dir
 from tierflow.sources.landing import batch_header_status, header_check, plan_micro_batches, select_landing_files
 from tierflow.sources.tables import read_table
+from tierflow.streaming.log_table import LoggedTable
 
 SNAPSHOT_COLUMNS = LANDING_COLUMNS + ["source_file"]
 
@@ -88,9 +91,11 @@ def route_valid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, base_dir: str, run_time: datetime | None = None) -> DataFrame:
-    """One quarantine record per row breaking landing row rules."""
+    """One quarantine record per row breaking landing row rules, appended to the quarantine table and read back from it."""
     _, quarantine = route_batches(read_landing(spark, base_dir), read_suite(spark, base_dir), run_time=run_time)
-    return quarantine
+    table = LoggedTable(spark, f"{new_work_dir(spark, 'lake')}/{QUARANTINE_TABLE}", QUARANTINE_SCHEMA)
+    table.write(quarantine, 0)
+    return table.read().select(*QUARANTINE_SCHEMA.names)
 
 
 def quarantine_batch_table_level(spark: SparkSession, base_dir: str, run_time: datetime | None = None) -> DataFrame:

@@ -241,6 +241,44 @@ FROM post_snapshots GROUP BY {_cols(SNAPSHOT_COLS)} HAVING count(*) > 1""",
     "split_by_ids": f"""SELECT row_number() OVER (ORDER BY source_file ASC NULLS FIRST, extracted_time ASC NULLS FIRST, post_id ASC NULLS FIRST,
     {_asc([c for c in LANDING_COLS if c not in ('post_id', 'extracted_time')])}) - 1 AS row_id,
   post_id, CASE WHEN {ANY_BAD} THEN 'in' ELSE 'out' END AS side FROM post_snapshots""",
+    "attach_violations": f"SELECT {_cols(SNAPSHOT_COLS)}, {REASONS} AS violated_rules, CAST({N_REASONS} AS BIGINT) AS violations FROM post_snapshots WHERE {ANY_BAD}",
+    "declared_suite_report": f"""WITH {PLAN_CTE},
+r AS (SELECT DISTINCT rule_no, rule_type, CAST(json_extract(kwargs, '$.column_set') AS VARCHAR[]) AS cols FROM rule_suites WHERE suite_name = 'posts_bronze_suite'),
+f AS (SELECT batch_id, list_sort(list_distinct({HEADER_NAMES} || ['load_time', '_dq_batch_id'])) AS names FROM plan_b),
+tab AS (SELECT batch_id, rule_no, rule_type, CAST(count(*) FILTER (WHERE names <> list_sort(list_distinct(cols))) AS BIGINT) AS n FROM f, r WHERE cols IS NOT NULL GROUP BY ALL),
+per AS (SELECT batch_id, """ + ", ".join(f"count(*) FILTER (WHERE {p}) AS r{i + 2}" for i, (_, _, p) in enumerate(RULES)) + """ FROM landing GROUP BY batch_id),
+allb AS (SELECT DISTINCT batch_id FROM plan_b)
+SELECT batch_id, CAST(rule_no AS INT) AS rule_no, rule_type, n AS failed_files, CAST(NULL AS BIGINT) AS failed_rows, n = 0 AS success FROM tab
+""" + "".join(f"UNION ALL SELECT batch_id, {i + 2}, '{t}', NULL, coalesce(r{i + 2}, 0), coalesce(r{i + 2}, 0) = 0 FROM allb LEFT JOIN per USING (batch_id)\n" for i, (_, t, _) in enumerate(RULES)),
+    "quarantine_replay": f"""WITH {PLAN_CTE}, {BATCH_OK_CTE},
+fits AS (SELECT batch_id, bool_and(header IS NOT NULL AND len({HEADER_MISSING}) = 0 AND len(list_filter({HEADER_EXTRA}, lambda x: x <> 'thumbnail')) = 0) AS fits
+  FROM plan_b GROUP BY batch_id)
+SELECT {_cols(LANDING_COLS[:-1])}, date_trunc('millisecond', extracted_time) AS extracted_time, batch_id
+FROM landing JOIN batch_ok USING (batch_id) JOIN fits USING (batch_id)
+WHERE fits AND (NOT ok OR {ANY_BAD}) AND NOT {ANY_BAD.replace("('True', 'False')", "('True', 'False', 'true', 'false', 'TRUE', 'FALSE')")}""",
+    # history
+    "post_history": f"""WITH c AS (SELECT *, CASE _change_type WHEN 'insert' THEN 0 WHEN 'delete' THEN 2 ELSE 1 END AS step
+  FROM state_changes WHERE post_id IS NOT NULL AND _change_type <> 'update_preimage'),
+v AS (SELECT *, lead(_commit_timestamp) OVER w AS valid_to, lead(step) OVER w IS NULL AS is_current,
+    count(*) FILTER (WHERE step <> 2) OVER (PARTITION BY post_id ORDER BY _commit_version, step ROWS UNBOUNDED PRECEDING) AS version_no
+  FROM c WINDOW w AS (PARTITION BY post_id ORDER BY _commit_version, step))
+SELECT {_cols(LANDING_COLS)}, version_no, _commit_timestamp AS valid_from, valid_to, is_current FROM v WHERE step <> 2""",
+    "title_edit_log": _q(
+        f"WITH RECURSIVE {SILVER_CTE},",
+        f"""obs AS (SELECT {_cols(LANDING_COLS)}, min(batch_id) AS batch_id FROM bronze WHERE extracted_time IS NOT NULL GROUP BY {_cols(LANDING_COLS)}),
+o AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY extracted_time, {_asc(LANDING_COLS[1:-1])}) AS i FROM obs),
+pairs AS (SELECT n.post_id, n.extracted_time, n.batch_id, unnest([
+    {{'field': 'title', 'old_value': p.title, 'new_value': n.title}}, {{'field': 'flair', 'old_value': p.flair, 'new_value': n.flair}},
+    {{'field': 'selftext', 'old_value': p.selftext, 'new_value': n.selftext}}]) AS e
+  FROM o n JOIN o p ON n.post_id = p.post_id AND n.i = p.i + 1
+  WHERE NOT (coalesce(n.score <> p.score, false) OR coalesce(n.comments <> p.comments, false) OR coalesce(n.upvote_ratio <> p.upvote_ratio, false))),
+edits AS (SELECT * FROM pairs WHERE e.old_value IS DISTINCT FROM e.new_value),
+held AS (SELECT d.post_id, d.batch_id, max(f.batch_id) AS b FROM (SELECT DISTINCT post_id, batch_id FROM edits) d
+  JOIN fold f ON f.post_id = d.post_id AND f.batch_id <= d.batch_id AND f.outcome <> 'unchanged' GROUP BY ALL)
+SELECT x.post_id, x.extracted_time, x.e.field AS field, x.e.old_value AS old_value, x.e.new_value AS new_value, x.batch_id
+FROM edits x JOIN held h ON x.post_id = h.post_id AND x.batch_id = h.batch_id JOIN win w ON w.post_id = h.post_id AND w.batch_id = h.b
+WHERE x.e.new_value IS DISTINCT FROM CASE x.e.field WHEN 'title' THEN w.title WHEN 'flair' THEN w.flair ELSE w.selftext END""",
+    ),
     # silver
     "posts_by_format": _q(f"WITH RECURSIVE {SILVER_CTE}", f"SELECT {FORMAT} AS format, count(*) AS posts, sum(score) AS total_score FROM final GROUP BY 1"),
     "merge_outcome_counts": _q(
