@@ -226,3 +226,30 @@ def test_main_text(spark):
 def test_formulas_are_part_of_the_text():
     page = read_page("<p>Here <math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p>")
     assert "".join(text for _, _, text in page.texts) == "Here x=2 holds." and len({block for block, _, _ in page.texts}) == 1
+
+
+@pytest.mark.parametrize("partitions", ["4", "200"])
+def test_equal_vectors_are_always_linked(spark, partitions):
+    rng = np.random.default_rng(9)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.repeat(rng.standard_normal((60, 16)), 2, axis=0))], "vec_id long, embedding array<double>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = projection_dedup.linked_vectors(df).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {(r["vec_id"], r["component_id"], r["n_links"]) for r in got} == {(i, i // 2 * 2, 1) for i in range(120)}
+
+
+def test_pairs_are_found_among_vectors_that_point_one_way(spark):
+    """All vectors have a cosine of about 0.9 with each other, those of a pair 0.955."""
+    rng, n = np.random.default_rng(4), 6000
+    shared, own = np.zeros(64), rng.standard_normal((n, 63))
+    shared[0] = 1
+    own[1:800:2] = own[0:800:2] * 0.56 + own[1:800:2] * (1 - 0.56**2) ** 0.5
+    x = np.sqrt(0.9) * shared + np.sqrt(0.1) * np.pad(own / np.linalg.norm(own, axis=1)[:, None], ((0, 0), (1, 0)))
+    linked = x @ x.T >= 0.95
+    np.fill_diagonal(linked, False)
+    got = {r["vec_id"]: r["n_links"] for r in projection_dedup.linked_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()}
+    want = linked.sum(axis=1)
+    assert want.sum() > 400 and sum(got[i] for i in range(n)) >= 0.99 * want.sum() and all(got[i] <= want[i] for i in range(n))

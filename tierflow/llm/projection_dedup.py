@@ -1,11 +1,14 @@
 """Near-duplicate embedding vectors by sorted projection passes.
 
-Each pass hashes every vector to the signs of its projections on random
-directions, concatenated to one number, and sorts all vectors by it: similar
-vectors agree in most signs and so tend to stand close together. Only vectors in
+Equal vectors are linked first, and only one of each group goes on. Each pass then hashes every vector
+to the signs of its projections on random directions, concatenated to one number, and sorts all vectors
+by it: similar vectors agree in most signs and so tend to stand close together. Only vectors in
 neighbouring windows of the sorted order are compared, by exact cosine; links found in
-any pass are united to components. More passes are made the more vectors there
-are, so that the expected recall does not fall with size.
+any pass are united to components.
+
+Directions are drawn around the vectors' mean. Where vectors point a similar way, as embeddings often do, signs
+around zero would hardly tell them apart. The number of passes follows from the number of vectors
+and from how crowded they are, so that the expected recall falls with neither.
 
 Links are then counted exactly inside each component. Vectors within half the
 linking angle of the component's centre are all linked with each other and need
@@ -28,31 +31,45 @@ from tierflow.llm.vectors import finite_vectors, matrix
 from tierflow.session import written
 from tierflow.sources.tables import read_table
 
-WINDOW = 128
+WINDOW = 1024
 HASH_BITS = 48
 BLOCK = 1024
+ROWS_IN_ORDER = 50_000  # hashed rows, on average, that one task compares: many windows, as windows end with it
 
 
-def passes_needed(rows: int, min_cosine: float, recall: float) -> int:
+def passes_needed(rows: int, min_cosine: float, recall: float, mean_cosine: float = 0.0) -> int:
     """Passes after which a pair at exactly ``min_cosine`` has shared a window with
     probability ``recall``: both must agree in the first signs that cut ``rows`` down to
-    a window, each with probability 1 - angle / pi."""
-    agree = 1 - math.acos(min_cosine) / math.pi
+    a window, each with probability 1 - angle / pi. ``mean_cosine`` is that of all pairs; seen from the
+    vectors' mean, it makes the angle wider."""
+    seen = max(0.0, min_cosine - mean_cosine) / (1 - min(mean_cosine, min_cosine))
+    agree = 1 - math.acos(min(seen, 1.0)) / math.pi
     met = agree ** max(0.0, math.log2(max(rows, 1) / WINDOW))
     return 1 if met >= recall else math.ceil(math.log(1 - recall) / math.log(1 - met))
 
 
-def _hashes(passes: int, seed: int):
+def _means(units: DataFrame) -> tuple[dict[int, np.ndarray], dict[int, int]]:
+    """For each length of vectors their mean and their number. Embeddings come in a few lengths, so few rows reach the driver."""
+    parts = units.select(F.size("vector").alias("width"), F.posexplode("vector")).groupBy("width", "pos").agg(F.avg("col").alias("mean"), F.count("*").alias("n"))
+    means: dict[int, np.ndarray] = {}
+    counts = {}
+    for r in parts.collect():
+        means.setdefault(r["width"], np.zeros(r["width"]))[r["pos"]] = r["mean"]
+        counts[r["width"]] = r["n"]
+    return means, counts
+
+
+def _hashes(passes: int, seed: int, means: dict[int, np.ndarray]):
     """A function for mapInPandas: one row per vector and pass, with the pass's sort key."""
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights = 1 << np.arange(HASH_BITS, dtype=np.int64)[::-1]
         for batch in batches:
             for width, rows in batch.groupby(batch["vector"].map(len)):
-                units = matrix(rows["vector"])
+                centred = matrix(rows["vector"]) - means[width]
                 for k in range(passes):
                     directions = np.random.default_rng([seed, k, width]).standard_normal((width, HASH_BITS))
-                    signs = (units @ directions > 0) @ weights
+                    signs = (centred @ directions > 0) @ weights
                     yield pd.DataFrame({"pass": k, "width": width, "sort_key": signs, "id": rows["id"].to_numpy(), "vector": rows["vector"].to_numpy()})
 
     return project
@@ -131,11 +148,15 @@ def linked_vectors(
     spark = vectors.sparkSession
     found = finite_vectors(vectors, id_col, vector_col).withColumn("norm", F.sqrt(_dot("vector", "vector"))).where("norm > 0")
     units = written(found.select("id", F.transform("vector", lambda x: x / F.col("norm")).alias("vector")), "unit-vectors")
-    passes = passes_needed(units.count(), min_cosine, recall)
-    hashed = units.mapInPandas(_hashes(passes, seed), "pass int, width int, sort_key long, id long, vector array<double>")
-    parts = max(passes, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    classes = written(units.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    copies = units.join(classes.where("copies > 1").select("vector", F.col("id").alias("dst")), "vector").select(F.col("id").alias("src"), "dst")
+    means, counts = _means(classes)
+    passes = max((passes_needed(counts[w], min_cosine, recall, float(m @ m)) for w, m in means.items()), default=1)
+    hashed = classes.mapInPandas(_hashes(passes, seed, means), "pass int, width int, sort_key long, id long, vector array<double>")
+    parts = math.ceil((1 + passes * sum(counts.values())) / ROWS_IN_ORDER)
     ordered = hashed.repartitionByRange(parts, "pass", "width", "sort_key", "id").sortWithinPartitions("pass", "width", "sort_key", "id")
-    roots = component_roots(ordered.mapInPandas(_compare_windows(min_cosine), "src long, dst long"), "projection")
+    near = ordered.mapInPandas(_compare_windows(min_cosine), "src long, dst long")
+    roots = component_roots(near.unionByName(copies), "projection")
 
     members = written(units.join(roots, F.col("id") == F.col("node")).select("root", "id", "vector"), "linked-vectors")
     sums = members.select("root", F.posexplode("vector")).groupBy("root", "pos").agg(F.sum("col").alias("sum"))
