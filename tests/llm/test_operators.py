@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 import textwrap
 
 import numpy as np
@@ -253,3 +254,27 @@ def test_pairs_are_found_among_vectors_that_point_one_way(spark):
     got = {r["vec_id"]: r["n_links"] for r in projection_dedup.linked_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()}
     want = linked.sum(axis=1)
     assert want.sum() > 400 and sum(got[i] for i in range(n)) >= 0.99 * want.sum() and all(got[i] <= want[i] for i in range(n))
+
+
+def test_notices_are_compared_by_plain_cosines(spark):
+    """Similarities equal those of a plain Python version."""
+    texts = ["Licensed under the Apache License, Version 2.0.", "Licensed under CC BY-NC 4.0, see the file", "this license is ours and no other applies", "under GNU General Public License, version 3", "no words of that kind"]
+
+    def words(text):
+        return [w for w in re.split("[^a-z0-9]+", re.sub(r"(\d)\.0\b", r"\1", text.lower())) if w]
+
+    known = {w for _, t in license_scan.TEMPLATES for w in words(t)}
+    idf = {w: math.log((len(texts) + 1) / (sum(w in words(t) for t in texts) + 1)) + 1 for w in known}
+
+    def vector(text):
+        found = {w: words(text).count(w) * idf.get(w, math.log(len(texts) + 1) + 1) for w in words(text)}
+        length = math.sqrt(sum(x * x for x in found.values()))
+        return {w: x / length for w, x in found.items()}
+
+    want = {}
+    for i, text in enumerate(texts):
+        best = max(sum(x * vector(t).get(w, 0) for w, x in vector(text).items()) for _, t in license_scan.TEMPLATES)
+        want[str(i)] = pytest.approx(best, abs=1e-6) if best >= 0.75 else None
+    got = license_scan.scan_licenses(spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "path string, text string")).collect()
+    assert {r["path"]: r["similarity"] for r in got} == want and sum(v is not None for v in want.values()) >= 2
+    assert license_scan.scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0

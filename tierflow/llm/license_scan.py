@@ -141,17 +141,17 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     blocks = F.filter(F.concat(F.split("text", BETWEEN_PARAGRAPHS), F.array(top, comment, whole)), lambda block: block.rlike(GRANTS))
     spoken = F.when(F.col("text").rlike(GRANTS), F.concat(lines, blocks)).otherwise(lines)
     notices = written(rows.select("path", F.xxhash64("path", "text").alias("file"), F.array_distinct(F.transform(spoken, lambda line: F.array_join(_words(line), " "))).alias("notices")), "licence-notices")
-    each = notices.select(F.explode("notices").alias("notice")).distinct()
-    terms = each.select("notice", F.explode(F.split("notice", " ")).alias("term")).groupBy("notice", "term").agg(F.count("*").alias("tf"))
+    # Rows of words carry a notice's number, not its text.
+    each = written(notices.select(F.explode("notices").alias("notice")).distinct().withColumn("number", F.monotonically_increasing_id()), "numbered-notices")
+    terms = each.select("number", F.explode(F.split("notice", " ")).alias("term")).groupBy("number", "term").agg(F.count("*").alias("tf"))
     # The templates are a short, fixed list.
     weighed = terms.join(F.broadcast(idf), "term", "left").withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(rarest)))
-    norms = weighed.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    products = weighed.join(F.broadcast(vectors.select("template", "license", "term", "unit")), "term").groupBy("notice", "template", "license").agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
+    norms = weighed.groupBy("number").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    products = weighed.join(F.broadcast(vectors.select("template", "license", "term", "unit")), "term").groupBy("number", "template", "license").agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
     cosine = F.round(F.col("product") / F.col("length"), 9)
     best = F.max_by(F.struct("similarity", "license"), F.struct("similarity", F.col("template") * -1))
-    known = written(
-        products.join(norms, "notice").withColumn("similarity", cosine).where(F.col("similarity") >= min_cosine).groupBy("notice").agg(best.alias("best")), "known-notices"
-    )
+    similar = products.join(norms, "number").withColumn("similarity", cosine).where(F.col("similarity") >= min_cosine)
+    known = written(similar.groupBy("number").agg(best.alias("best")).join(each, "number").select("notice", "best"), "known-notices")
     own = notices.select("file", F.explode("notices").alias("notice")).join(known, "notice").groupBy("file").agg(F.max("best").alias("best"))
     judged = written(notices.select("path", "file").join(written(own, "own-licences"), "file", "left").select("path", "best"), "judged-files")
 
