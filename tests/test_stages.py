@@ -1,6 +1,5 @@
 """The silver stage gives the batch replay's state, with and without compaction."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
