@@ -200,14 +200,53 @@ def test_scores_and_counts(spark, vocabulary):
 
 def test_attention_learns_from_every_text(spark, vocabulary):
     """Many copies of one text don't keep the others out."""
-    texts = ["seven green boats sail home", "old stones keep warm at night"]
-    hashed = spark.createDataFrame([(t,) for t in texts], "text string").orderBy(F.xxhash64("text"))
-    many, few = (r["text"] for r in hashed.collect())
-    df = docs(spark, enumerate([many] * 2500 + [few] * 250))
-    params = language_model.fit_attention(df, "text", vocabulary, 2750 * 48)
     subwords = language_model.Subwords(vocabulary)
-    ids = np.frombuffer(b"".join(subwords[w] for w in language_model.words_of(few)), np.int16)
-    assert attention.window_scores(params, attention.windows([ids])[0]).sum() > -10
+    many, few = (np.array([subwords[w] for w in language_model.words_of(t)], np.int16) for t in ("seven green boats sail home", "old stones keep warm at night"))
+    rows = [(i, (few if i % 11 == 0 else many).tobytes()) for i in range(2750)]
+    params = language_model.fit_attention(spark.createDataFrame(rows, "row long, ids binary"))
+    assert attention.window_scores(params, attention.windows([few])[0]).sum() > -10
+
+
+def test_slopes_of_the_attention_model():
+    rng = np.random.default_rng(5)
+    params = {k: v + 0.1 * rng.standard_normal(v.shape) for k, v in attention.new_params(1).items()}
+    rows, _ = attention.windows([rng.integers(0, 500, n).astype(np.int16) for n in (0, 7, 150)])
+
+    def loss(change):
+        scores = attention.window_scores({k: v + change.get(k, 0) for k, v in params.items()}, rows).astype(float)
+        return -scores.sum() / 160
+
+    for name, slope in attention.slopes(params, rows).items():
+        step = 1e-4 * rng.standard_normal(slope.shape)
+        assert (loss({name: step}) - loss({name: -step})) / 2 == pytest.approx((slope * step).sum(), rel=0.02, abs=5e-7), name
+
+
+def test_attention_sees_no_later_token():
+    rng = np.random.default_rng(6)
+    params = {k: v + 0.1 * rng.standard_normal(v.shape) for k, v in attention.new_params(1).items()}
+    ids = rng.integers(0, 500, 200).astype(np.int16)
+    before = attention.window_scores(params, attention.windows([ids])[0]).ravel()
+    ids[100] += 1
+    changed = before != attention.window_scores(params, attention.windows([ids])[0]).ravel()
+    assert changed[100] and not changed[:100].any() and np.count_nonzero(before) == 201
+
+
+def test_model_beats_word_counts_on_held_out_texts(spark, vocabulary):
+    """Texts keep to one of two sets of words, which counts alone can't tell."""
+    rng = np.random.default_rng(8)
+    sets = [[f"{a}{b}" for a in starts for b in ("on", "ter", "ing", "al")] for starts in (("ba", "ke", "mi", "so"), ("du", "fa", "go", "re"))]
+    texts = [(i, " ".join(rng.choice(sets[i // 2 % 2], 60)) + " new" * (i % 50 == 0)) for i in range(600)]
+    got = language_model.score_texts(docs(spark, texts), F.col("doc_id") % 7 == 2, vocabulary).where("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert got[0] > got[1] + 0.2 * got[2]
+
+
+def test_probabilities_of_words_add_up_to_one_at_most(spark, vocabulary):
+    """Texts of one word: all of up to two letters out of six."""
+    letters = "abcdef"
+    words = [*letters, *(a + b for a in letters for b in letters)]
+    texts = list(enumerate(["a", "ab", "b", "abc"] * 3)) + [(100 + i, w) for i, w in enumerate(words)]
+    rows = language_model.score_texts(docs(spark, texts), F.col("doc_id") >= 100, vocabulary).where("held_out").collect()
+    assert 0.1 < sum(10 ** r["score"] for r in rows) <= 1
 
 
 def test_main_text(spark):
