@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tierflow.session import few_listing_tasks
+
 AVAILABLE_NOW = "available_now"
 INTERVAL = "interval"
 
@@ -57,6 +59,7 @@ def start_stage(
         writer = writer.trigger(processingTime=interval)
     else:
         raise ValueError(f"unknown trigger {trigger!r}")
+    few_listing_tasks(source.sparkSession)
     query = writer.start()
     if trigger == AVAILABLE_NOW:
         query.awaitTermination()
