@@ -1,13 +1,15 @@
 """The silver stage gives the batch replay's state, with and without compaction."""
 
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from tierflow.operators.quality import STAGE_COLUMNS, TABLE_COLUMNS_MATCH_SET, Rule, Suite
 from tierflow.plans.bronze import DEFAULT_RUN_TIME, bronze_from_tables
 from tierflow.plans.silver import replay_silver, silver_final
-from tierflow.schemas import SILVER_COLUMNS
-from tierflow.streaming.stages import Store, run_gold, run_silver
+from tierflow.schemas import LANDING_COLUMNS, SILVER_COLUMNS
+from tierflow.streaming.stages import Store, run_bronze, run_gold, run_silver
 
 
 @pytest.mark.parametrize("snapshot_every", [0, 1, 2])
@@ -28,3 +30,22 @@ def test_silver_stage_in_pieces(spark, sf01, tmp_path, snapshot_every):
         assert store.silver_snapshots.committed_ids()
     run_gold(spark, store)
     assert store.fact_current().where("post_id IS NOT NULL").count() == want.count()
+
+
+def test_bronze_takes_a_backlog_of_small_files_in_one_trigger(spark, tmp_path):
+    """Each file has a header and one row, all made up for the test; the last file's header misses a column."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    rest = "," * (len(LANDING_COLUMNS) - 2)
+    for i in range(1_015):
+        header = ",".join(LANDING_COLUMNS[:-1] if i == 1_014 else LANDING_COLUMNS)
+        path = landing / f"s{i:04d}.csv"
+        path.write_text(f"{header}\np{i},title{rest}\n")
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    store = Store(spark, str(tmp_path / "store"))
+    suite = Suite("columns", (Rule(1, TABLE_COLUMNS_MATCH_SET, None, {"column_set": [*LANDING_COLUMNS, *STAGE_COLUMNS]}),))
+    run_bronze(spark, str(landing), store, suite, DEFAULT_RUN_TIME)
+    assert store.bronze.committed_ids() == [0]
+    got = {(r["post_id"], r["batch_id"]) for r in store.bronze_rows().collect()}
+    assert got == {(f"p{i}", i // 10) for i in range(1_010)}
+    assert store.quarantine_rows().count() == 5

@@ -35,7 +35,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,10 +66,12 @@ FACT_SCHEMA = T.StructType(
     + [T.StructField("format", T.StringType()), T.StructField("update_time", T.TimestampType()), T.StructField("_commit_version", T.LongType())]
 )
 INGEST_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
-FILES_PER_TRIGGER = 100 * FILES_PER_BATCH
+FILES_PER_TRIGGER = 5_000 * FILES_PER_BATCH
 DIM_SCHEMA = T.StructType([T.StructField("member", T.StringType()), T.StructField("update_time", T.TimestampType())])
 
-HEADER_READERS = 16  # header lines read at once
+HEADER_READERS = 16  # header lines of large files read at once
+LARGE_FILE = 16 << 20  # bytes from which on a file isn't read whole for its header line
+TASK_BYTES = 128 << 20  # of files read by one task, about, where there are more than a few tasks per core
 
 StepHook = Callable[[str, int], None]
 
@@ -193,8 +195,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
 
 def landing_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The snapshot files under ``landing_dir`` as a stream of file entries
-    (``path``, ``modificationTime``, ``uri``: the path as rows read from the file name it), oldest first, at most
-    ``files_per_trigger`` per micro-batch. File contents are not read here, and
+    (``path``, ``modificationTime``, ``length``, ``content``, ``uri``: the path as rows read from the file name it), oldest
+    first, at most ``files_per_trigger`` per micro-batch. Contents are read only where they are asked for, and
     files without data rows are listed like any other."""
     ensure_folder(spark, landing_dir)
     return (
@@ -205,7 +207,7 @@ def landing_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("maxFileAge", "36500d")
         .load(landing_dir)
-        .select("path", "modificationTime", F.col("_metadata.file_path").alias("uri"))
+        .select("path", "modificationTime", "length", "content", F.col("_metadata.file_path").alias("uri"))
     )
 
 
@@ -236,6 +238,19 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         reader.close()
 
 
+def list_with_headers(files: DataFrame) -> list[Row]:
+    """The file entries of a trigger, oldest first, each with its ``header`` line. Small files are read by the
+    tasks that list them; only large ones, of which few are landed at a time, are opened one by one."""
+    small = files.where(F.col("length") < LARGE_FILE).withColumn("header", F.regexp_extract(F.col("content").cast("string"), r"^[^\r\n]*", 0))
+    large = files.where(F.col("length") >= LARGE_FILE).withColumn("header", F.lit(None).cast("string"))
+    fields = ["modificationTime", "path", "uri", "length", "header"]
+    listed = small.select(fields).collect()
+    spark = files.sparkSession
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        listed += pool.map(lambda r: Row(**r.asDict() | {"header": first_line(spark, r["path"])}), large.select(fields).collect())
+    return sorted(listed, key=lambda r: (r["modificationTime"], r["path"]))
+
+
 def header_passes(header: str | None, suite: Suite) -> bool:
     """Whether a file's header line (byte-order mark ignored) names the columns that the suite's table-level rules
     declare, once the columns that the stage adds are there too. No header names none."""
@@ -256,7 +271,7 @@ def bronze_batch_logic(
     def process(files: DataFrame, mb: int) -> None:
         spark = files.sparkSession
         # At most the per-trigger cap of files.
-        listed = sorted(files.select("modificationTime", "path", "uri").collect())
+        listed = list_with_headers(files)
         if not listed:
             return
         paths = [r["path"] for r in listed]
@@ -264,12 +279,14 @@ def bronze_batch_logic(
         batch_of = {path: first + i // files_per_batch for i, path in enumerate(paths)}
         wrong = set()
         if suite is not None and suite.table_rules:
-            with ThreadPoolExecutor(HEADER_READERS) as pool:
-                headers = pool.map(lambda path: first_line(spark, path), paths)
-            wrong = {batch_of[path] for path, header in zip(paths, headers) if not header_passes(header, suite)}
+            passes = {header: header_passes(header, suite) for header in {r["header"] for r in listed}}
+            wrong = {batch_of[r["path"]] for r in listed if not passes[r["header"]]}
         plan = spark.createDataFrame([(r["uri"], batch_of[r["path"]], r["path"]) for r in listed], "uri string, batch_id long, path string")
         status = spark.createDataFrame([(b, b not in wrong) for b in sorted(set(batch_of.values()))], "batch_id long, columns_ok boolean")
-        rows = read_snapshot_files(spark, paths).withColumnRenamed("path", "uri").join(F.broadcast(plan.drop("path")), "uri").drop("uri").persist()
+        # Spark gives a task only a few dozen small files; a few tasks per core write fewer files and start faster.
+        tasks = max(4 * spark.sparkContext.defaultParallelism, sum(r["length"] for r in listed) // TASK_BYTES)
+        read = read_snapshot_files(spark, paths).coalesce(tasks).withColumnRenamed("path", "uri")
+        rows = read.join(F.broadcast(plan.drop("path")), "uri").drop("uri").persist()
         try:
             good, bad = route_batches(rows, suite, F.broadcast(status), run_time)
             store.quarantine.write(bad, mb)
