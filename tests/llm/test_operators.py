@@ -231,6 +231,16 @@ def test_attention_sees_no_later_token():
     assert changed[100] and not changed[:100].any() and np.count_nonzero(before) == 201
 
 
+def test_attention_looks_back_from_every_place():
+    """A token changes the score of each one after it in the window, not only of the next and those far behind."""
+    rng = np.random.default_rng(7)
+    params = {k: v + 0.1 * rng.standard_normal(v.shape) for k, v in attention.new_params(1).items()}
+    ids = rng.integers(0, 500, attention.SCORED - 1).astype(np.int16)
+    before = attention.window_scores(params, attention.windows([ids])[0]).ravel()
+    ids[1] += 1
+    assert (before != attention.window_scores(params, attention.windows([ids])[0]).ravel())[1:].all()
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, vocabulary):
     """Texts keep to one of two sets of words, which counts alone can't tell."""
     rng = np.random.default_rng(8)
