@@ -61,6 +61,16 @@ def test_compaction_changes_no_row_and_sends_none_again(spark, tmp_path):
     assert table.live()[0] == first and len(table.live()) == 2 and numbers(table.read(after=3)) == [100, 101, 102, 103]
 
 
+def test_many_batches_share_files_and_are_appended_once(spark, tmp_path):
+    table = LoggedTable(spark, str(tmp_path / "t"), T.StructType([*SCHEMA.fields, T.StructField("batch", T.LongType())]))
+    rows = spark.range(600, numPartitions=2).select(F.col("id").alias("n"), F.when(F.col("id") > 1, F.floor(F.col("id") / 2)).alias("batch"))
+    table.append_batches(rows.where("batch IS NULL OR batch % 3 != 0"), "batch")
+    assert sum(len(table._files(e)) for e in table.live()) == 2
+    table.append_batches(rows, "batch")  # only the missing ones are new
+    table.append_batches(rows.where("batch < 9"), "batch")
+    assert numbers(table.read()) == list(range(600))
+
+
 def land(folder, name, header, rows, time):
     folder.mkdir(exist_ok=True)
     path = folder / name
