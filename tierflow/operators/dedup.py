@@ -52,10 +52,10 @@ def newest_per_key(
         sort_fields.extend(_descending_key(df, name))
     for pref in preferred:
         sort_fields.append(~F.coalesce(pref, F.lit(False)))
-    sort_fields.extend(F.col(c) for c in tiebreak)
-    packed = F.struct(
-        *[f.alias(f"_k{i}") for i, f in enumerate(sort_fields)],
-        F.struct(*[F.col(c) for c in columns]).alias("_row"),
-    )
+    # The row itself comes last, each column once: those that break ties first.
+    row = [*tiebreak, *(c for c in columns if c not in tiebreak)]
+    place = {c: len(sort_fields) + i for i, c in enumerate(row)}
+    sort_fields.extend(F.col(c) for c in row)
+    packed = F.struct(*[f.alias(f"_k{i}") for i, f in enumerate(sort_fields)])
     key_aliases = [F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)]
-    return df.groupBy(*key_aliases).agg(F.min(packed).alias("_w")).select("_w._row.*")
+    return df.groupBy(*key_aliases).agg(F.min(packed).alias("_w")).select(*[F.col(f"_w._k{place[c]}").alias(c) for c in columns])

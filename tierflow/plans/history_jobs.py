@@ -43,7 +43,7 @@ def title_edit_log(spark: SparkSession, base_dir: str) -> DataFrame:
     bronze = written(bronze_from_tables(spark, base_dir)[0], "bronze-rows")
     seen = bronze.where(F.col("extracted_time").isNotNull()).groupBy(*LANDING_COLUMNS).agg(F.min("batch_id").alias("batch_id"))
     order = [KEY, "extracted_time", *(c for c in LANDING_COLUMNS if c not in (KEY, "extracted_time"))]
-    numbered = written(dense_index(seen, [F.col(c).asc_nulls_first() for c in order], name="place"), "observations")
+    numbered = dense_index(seen, [F.col(c).asc_nulls_first() for c in order], name="place")
     now, before = numbered.alias("now"), numbered.withColumn("place", F.col("place") + 1).alias("before")
     pairs = now.join(before, (F.col("now.place") == F.col("before.place")) & (F.col(f"now.{KEY}") == F.col(f"before.{KEY}")))
     pairs = pairs.where(~metrics_differ("now", "before", METRIC_COLUMNS))
