@@ -14,6 +14,7 @@ from tierflow.functions.classify import classify_format
 from tierflow.functions.text import clean_text, collapse_whitespace, html_unescape, normalize_punctuation, strip_quotes
 from tierflow.operators.merge import apply_merge, replay_changes, replay_final, replay_merge_if_changed
 from tierflow.operators.quality import Rule, Suite, suite_from_dict
+from tierflow.operators.replay import merge_outcomes
 from tierflow.operators.star import dimension_members, fact_from_changes
 from tierflow.plans.bronze import route_batches
 from tierflow.plans.silver import silver_input
@@ -194,6 +195,21 @@ def test_merge_into_state_keeps_null_keys_and_unchanged(spark):
     assert merged == [("", 9), ("p1", 1), ("p2", 3), ("p3", 1)]
 
 
+def test_held_rows_are_followed_across_batches_of_rows(spark):
+    """Posts with missing metrics keep their own held row, wherever Spark cuts what it passes to Python."""
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    rows = [(k, b, m, n) for k in "abc" for b, (m, n) in enumerate([(1, None), (None, 2), (1, 5), (None, 7), (3, None)])]
+    spark.conf.set(size, "2")
+    try:
+        found = merge_outcomes(spark.createDataFrame(rows, "k string, b long, m0 long, m1 long"), 2).collect()
+    finally:
+        spark.conf.set(size, before)
+    # Held are (1, NULL) until (3, NULL) differs from it; NULL on either side is no difference.
+    expected = ["insert", "unchanged", "unchanged", "unchanged", "update"]
+    assert sorted(map(tuple, found)) == [(k, b, o) for k in "abc" for b, o in enumerate(expected)]
+
+
 def test_replayed_batch_adds_nothing(spark, tmp_path):
     table = BatchFolderTable(spark, str(tmp_path / "t"), BRONZE_SCHEMA)
     rows = landing_df(spark, [landing_row()], [0]).withColumn("load_time", F.lit(T0)).drop("batch_id")
