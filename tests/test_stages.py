@@ -9,7 +9,8 @@ from tierflow.operators.quality import STAGE_COLUMNS, TABLE_COLUMNS_MATCH_SET, R
 from tierflow.plans.bronze import DEFAULT_RUN_TIME, bronze_from_tables
 from tierflow.plans.silver import replay_silver, silver_final
 from tierflow.schemas import LANDING_COLUMNS, SILVER_COLUMNS
-from tierflow.streaming.stages import Store, run_bronze, run_gold, run_silver
+from tierflow.streaming import stages
+from tierflow.streaming.stages import Store, read_snapshot_files, run_bronze, run_gold, run_silver
 
 
 @pytest.mark.parametrize("snapshot_every", [0, 1, 2])
@@ -49,3 +50,38 @@ def test_bronze_takes_a_backlog_of_small_files_in_one_trigger(spark, tmp_path):
     got = {(r["post_id"], r["batch_id"]) for r in store.bronze_rows().collect()}
     assert got == {(f"p{i}", i // 10) for i in range(1_010)}
     assert store.quarantine_rows().count() == 5
+
+
+# Snapshot rows made up for the test, some of them deliberately broken.
+ODD_ROWS = [
+    'p1,"two\nlines, one ""quoted""",a,5,0.5,1,"",True,False,d,u,2026-01-01 00:00:00,"end\r\n",2026-01-01 00:00:00.5',
+    'p2,a "stray" quote,"a"b,x,y,z,,True,False,d,u,,"",2026-01-01 00:00:00',
+    "",
+    "   ",
+    "p3,too few",
+    "p4,t,a,1,0.5,1,f,True,False,d,u,c,s,2026-01-01 00:00:00,too,many",
+    ' p5," spaced" ,a\r,1, 2 ,1,f,True,False,d,u,c,é\u2028,2026-01-01 00:00:00',
+    ',"","",,,,,,,,,,,',
+    'p6,"never closed,a\np7,b',
+]
+
+
+def test_bronze_opens_each_small_file_once_and_reads_it_like_the_csv_reader(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    header = ",".join(LANDING_COLUMNS)
+    texts = {"odd": "\n".join([header, *ODD_ROWS]), "marked": f"\ufeff{header}\np8,t\n\n", "bare": header, "late": f"\n{header}\np9,t\n"}
+    for name, text in texts.items():
+        (landing / f"{name}.csv").write_bytes(text.encode())
+    windows = landing / "windows.csv"
+    windows.write_bytes(f"{header}\r\np10,t\r\n".encode())
+    want = read_snapshot_files(spark, [str(p) for p in landing.iterdir()]).select(*LANDING_COLUMNS).localCheckpoint()
+    opened = []
+    monkeypatch.setattr(stages, "read_snapshot_files", lambda spark, paths: opened.extend(paths) or read_snapshot_files(spark, paths))
+    store = Store(spark, str(tmp_path / "store"))
+    run_bronze(spark, str(landing), store, None, DEFAULT_RUN_TIME)
+    got = store.bronze_rows().select(*LANDING_COLUMNS)
+    assert want.count() >= 10
+    assert got.exceptAll(want).collect() == [] and want.exceptAll(got).collect() == []
+    assert store.logged_files().count() == 5
+    assert [p.rsplit("/", 1)[-1] for p in opened] == ["windows.csv"]

@@ -214,22 +214,47 @@ def landing_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger
     )
 
 
+CSV_OPTIONS = {"escape": '"', "encoding": "UTF-8", "nullValue": NO_TEXT}
+
+
 def read_snapshot_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Rows of the given headed CSV snapshots under the declared landing schema,
     with each row's ``path`` (same reading rules as ``landing_stream``)."""
     return (
         spark.read.schema(LANDING_SCHEMA)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("encoding", "UTF-8")
-        .option("nullValue", NO_TEXT)
-        .option("inputBufferSize", READ_AT_ONCE)
+        .options(header=True, multiLine=True, inputBufferSize=READ_AT_ONCE, **CSV_OPTIONS)
         .csv(paths)
         .select(*LANDING_COLUMNS, F.col("_metadata.file_path").alias("path"))
     )
 
 
+# A field may hold line ends and commas in quotes, doubled quotes included; any other line end closes the record.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"[^,\n]*+)?+|[^,\n]*+)'
+RECORD = rf"(?=[^\n]){FIELD}(?:,{FIELD})*+"
+
+
+def split_snapshot_files(files: DataFrame) -> DataFrame:
+    """Entries and rows of snapshot files whose contents are at hand: ``path``, ``uri``, ``modificationTime``, ``length``;
+    for a file's entry ``header``, its first line, and ``split``; for each of its data rows ``row``, read by the rules of ``read_snapshot_files``.
+    Rows are given only for files that are ``split``: large ones, and those whose first line ends in a carriage return, are left to that reader."""
+    text = F.col("content").cast("string")
+    small = F.col("length") < LARGE_FILE
+    split = small & ~text.rlike(r"\A[^\r\n]*+\r")
+    entry = ["path", "uri", "modificationTime", "length"]
+    texts = files.select(
+        *entry, split.alias("split"), F.when(small, F.regexp_extract(text, r"\A[^\r\n]*+", 0)).alias("header"),
+        F.when(split, F.regexp_extract_all(F.regexp_replace(text, "\\A\ufeff", ""), F.lit(RECORD), F.lit(0))).alias("records"),
+    )
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LANDING_SCHEMA.fields)
+    # The first record is the header, so every file has an entry, also without data rows.
+    first = F.coalesce("at", F.lit(0)) == 0
+    records = texts.select(*entry, "split", "header", F.posexplode_outer("records").alias("at", "record"))
+    return records.select(
+        *entry, F.when(first, F.col("split")).alias("split"), F.when(first, F.col("header")).alias("header"),
+        F.when(~first, F.from_csv("record", schema, CSV_OPTIONS)).alias("row"),
+    )
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a file, read through the Hadoop filesystem (no job)."""
     jvm = spark.sparkContext._jvm
@@ -243,16 +268,14 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 
 
 def list_with_headers(files: DataFrame) -> list[Row]:
-    """The file entries of a trigger, oldest first, each with its ``header`` line. Small files are read by the
-    tasks that list them; only large ones, of which few are landed at a time, are opened one by one."""
-    small = files.where(F.col("length") < LARGE_FILE).withColumn("header", F.regexp_extract(F.col("content").cast("string"), r"^[^\r\n]*", 0))
-    large = files.where(F.col("length") >= LARGE_FILE).withColumn("header", F.lit(None).cast("string"))
-    fields = ["modificationTime", "path", "uri", "length", "header"]
-    listed = small.select(fields).collect()
+    """The entries of ``split_snapshot_files``, oldest first, each with its ``header`` line. Only large files, of which few
+    are landed at a time, are opened one by one for it."""
     spark = files.sparkSession
+    listed = files.where(F.col("split").isNotNull()).select("modificationTime", "path", "uri", "length", "split", "header").collect()
+    large = [r for r in listed if r["length"] >= LARGE_FILE]
     with ThreadPoolExecutor(HEADER_READERS) as pool:
-        listed += pool.map(lambda r: Row(**r.asDict() | {"header": first_line(spark, r["path"])}), large.select(fields).collect())
-    return sorted(listed, key=lambda r: (r["modificationTime"], r["path"]))
+        opened = list(pool.map(lambda r: Row(**r.asDict() | {"header": first_line(spark, r["path"])}), large))
+    return sorted([r for r in listed if r["length"] < LARGE_FILE] + opened, key=lambda r: (r["modificationTime"], r["path"]))
 
 
 def header_passes(header: str | None, suite: Suite) -> bool:
@@ -272,15 +295,14 @@ def bronze_batch_logic(
     """Number the batches of a trigger's files, check them and write their rows together: quarantine
     first, then bronze. Without a suite everything is loaded unchecked."""
 
-    def process(files: DataFrame, mb: int) -> None:
+    def load(files: DataFrame, mb: int) -> None:
         spark = files.sparkSession
         # At most the per-trigger cap of files.
         listed = list_with_headers(files)
         if not listed:
             return
-        paths = [r["path"] for r in listed]
         first = int(store.ingest_log.last_note(mb) or 0)
-        batch_of = {path: first + i // files_per_batch for i, path in enumerate(paths)}
+        batch_of = {r["path"]: first + i // files_per_batch for i, r in enumerate(listed)}
         wrong = set()
         if suite is not None and suite.table_rules:
             passes = {header: header_passes(header, suite) for header in {r["header"] for r in listed}}
@@ -289,19 +311,26 @@ def bronze_batch_logic(
         status = spark.createDataFrame([(b, b not in wrong) for b in sorted(set(batch_of.values()))], "batch_id long, columns_ok boolean")
         # Spark gives a task only a few dozen small files; a few tasks per core write fewer files and start faster.
         tasks = max(4 * spark.sparkContext.defaultParallelism, sum(r["length"] for r in listed) // TASK_BYTES)
-        read = read_snapshot_files(spark, paths).coalesce(tasks).withColumnRenamed("path", "uri")
-        rows = read.join(F.broadcast(plan.drop("path")), "uri").drop("uri").persist()
+        read = files.where(F.col("row").isNotNull()).select("row.*", "uri").coalesce(tasks)
+        others = [r["path"] for r in listed if not r["split"]]
+        if others:
+            read = read.unionByName(read_snapshot_files(spark, others).coalesce(tasks).withColumnRenamed("path", "uri"))
+        rows = read.join(F.broadcast(plan.drop("path")), "uri").drop("uri")
+        good, bad = route_batches(rows, suite, F.broadcast(status), run_time)
+        store.quarantine.write(bad, mb)
+        if on_step:
+            on_step("quarantine_written", mb)
+        store.bronze.write(good, mb)
+        if on_step:
+            on_step("bronze_written", mb)
+        store.ingest_log.write(plan, mb, note=str(max(batch_of.values()) + 1))
+
+    def process(files: DataFrame, mb: int) -> None:
+        found = split_snapshot_files(files).persist()  # every file is opened once
         try:
-            good, bad = route_batches(rows, suite, F.broadcast(status), run_time)
-            store.quarantine.write(bad, mb)
-            if on_step:
-                on_step("quarantine_written", mb)
-            store.bronze.write(good, mb)
-            if on_step:
-                on_step("bronze_written", mb)
-            store.ingest_log.write(plan, mb, note=str(max(batch_of.values()) + 1))
+            load(found, mb)
         finally:
-            rows.unpersist()
+            found.unpersist()
 
     return process
 
