@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tierflow.schemas import CHANGE_SCHEMA, LANDING_SCHEMA
 from tierflow.sources.snapshot_csv import date_snapshots, write_snapshot_csv
 from tierflow.streaming.commits import append_commits, commit_stream, fan_out_commits
+from tierflow.streaming.sinks import append_stream
+from tierflow.streaming.store import CHECKPOINT_FILES_CONF, PLAIN_CHECKPOINT_FILES
 
 
 def change_rows(spark, rows):
@@ -46,3 +48,13 @@ def test_snapshot_files_carry_their_scrape_time(spark, tmp_path):
             if name.endswith(".csv"):
                 found[os.path.basename(folder)] = os.path.getmtime(os.path.join(folder, name))
     assert sorted(found, key=found.get) == ["snapshot=early", "snapshot=middle", "snapshot=late"]
+
+
+def test_streams_with_a_local_checkpoint_write_its_logs_without_extra_processes(spark, tmp_path):
+    spark.conf.unset(CHECKPOINT_FILES_CONF)
+    spark.range(3).write.parquet(str(tmp_path / "in"))
+    source = spark.readStream.schema("id long").parquet(str(tmp_path / "in"))
+    for _ in range(2):  # the second run finds nothing new
+        append_stream(source, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert spark.conf.get(CHECKPOINT_FILES_CONF) == PLAIN_CHECKPOINT_FILES
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
